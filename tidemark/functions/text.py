@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # A decimal number with an optional sign, point and exponent, once trimmed.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -40,7 +41,7 @@ def clean_name(raw: str | None) -> str | None:
     return _UNDERSCORE_RUNS.sub("_", text)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _clean_name_batch(raw: pd.Series) -> pd.Series:
     return raw.map(clean_name, na_action="ignore")
 

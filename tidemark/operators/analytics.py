@@ -76,9 +76,9 @@ def industry_totals_rollup(merged: DataFrame) -> DataFrame:
         F.sum("UPT").alias("upt"),
         F.sum("VRM").alias("vrm"),
         F.sum("VRH").alias("vrh"),
-        F.grouping_id("mode", "tos").alias("gid"),
+        (F.lit(2) - F.grouping("mode") - F.grouping("tos")).cast("int").alias("level"),
     )
-    level = F.when(F.col("gid") == 0, 2).when(F.col("gid") == 1, 1).otherwise(0).cast("int")
+    level = F.col("level")
     return g.select("year", "month", "mode", "tos", level.alias("level"), "upt", "vrm", "vrh")
 
 
@@ -192,11 +192,14 @@ def reporting_completeness(merged: DataFrame) -> DataFrame:
 
 
 def inactive_agencies_reporting(merged: DataFrame, window_months: int = 12) -> DataFrame:
-    """Services marked Inactive with any value in the last months of the release."""
+    """Services marked Inactive with any value in the twelve months ending at the release's last month.
+
+    The last month is one aggregate value, read on the driver and applied as a literal filter.
+    """
     df = with_period(merged)
-    last = df.agg(F.max("period").alias("last_period"))
+    last = df.agg(F.max("period")).first()[0]
+    if last is None:
+        last = 0
     any_value = F.col("UPT").isNotNull() | F.col("VRM").isNotNull() | F.col("VRH").isNotNull() | F.col("VOMS").isNotNull()
-    recent = df.where((F.col("status") == "Inactive") & any_value).crossJoin(F.broadcast(last)).where(
-        F.col("period") > F.col("last_period") - window_months
-    )
+    recent = df.where((F.col("status") == "Inactive") & any_value & (F.col("period") > F.lit(last - window_months)))
     return recent.groupBy(*_svc()).agg(F.count_distinct("period").alias("months"))

@@ -116,27 +116,20 @@ def dimensions(rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side proven to hold at most ``max_rows`` rows, else the plain side.
-
-    Counting a dimension is cheap next to the fact it keys; above the bound the join shuffles.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def key_fact(
     merged: DataFrame,
     label_dims: Mapping[str, DataFrame],
-    broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """Replace the four labels of each merged row by their dimension ids; keep every row.
 
-    A label with no id would be a bug in the dimensions; it raises instead of loading a null.
+    A label dimension holds one row per distinct label.  Adaptive execution measures it at run
+    time and broadcasts it when it is under ``spark.sql.autoBroadcastJoinThreshold``, which is
+    the size check; a larger one is joined by shuffle.  A label with no id would be a bug in the
+    dimensions; it raises instead of loading a null.
     """
     fact = merged
     for table, (id_name, label) in LABEL_DIMENSIONS.items():
-        dim = bounded_broadcast(label_dims[table].select(id_name, F.col(label).alias(f"__{label}")), broadcast_rows)
+        dim = label_dims[table].select(id_name, F.col(label).alias(f"__{label}"))
         fact = fact.join(dim, F.col(label).eqNullSafe(F.col(f"__{label}")), "left").drop(f"__{label}")
     checked = {
         id_name: F.coalesce(F.col(id_name), F.raise_error(F.lit(f"{label} label without a {table} id")))
