@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import presets
 from tidemark.operators import analytics, checks, merge, star
 from tidemark.operators import sheets as sh
-from tidemark.plans import warehouse
-from tidemark.sources.tables import read_table
+from tidemark.plans import ingest, warehouse
+from tidemark.sources import fetch
+from tidemark.sources import pages as pg
+from tidemark.sources import workbooks as wb
+from tidemark.sources.tables import new_run_dir, read_table
+from tidemark.streaming import workbooks as wb_stream
 
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +29,79 @@ def merged_measures(rows: DataFrame) -> DataFrame:
     return merge.merge_measures([sh.transform_sheet(rows, s) for s in presets.SHEETS])
 
 
+# Listing pages, fetching and landing.
+
+
+def release_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "release_pages")
+
+
+def page_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.page_anchors(release_pages(spark, data_dir))
+
+
+def release_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.release_links(release_pages(spark, data_dir))
+
+
+def pages_without_release_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.pages_without_release_link(release_pages(spark, data_dir))
+
+
+def latest_release_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.latest_release_per_url(release_pages(spark, data_dir))
+
+
+def fetch_pages(spark: SparkSession, data_dir: str, timeout: float = 10.0) -> DataFrame:
+    """Refetch every listing URL; unreachable URLs come back as rows with an error."""
+    return fetch.fetch_pages(release_pages(spark, data_dir).select("url"), timeout=timeout)
+
+
+def land_workbooks(spark: SparkSession, data_dir: str, landing_path: str | None = None) -> DataFrame:
+    """Download the workbook link of every page into a landing table under the shared folder."""
+    links = pg.release_links(release_pages(spark, data_dir))
+    return fetch.land_workbooks(links, landing_path or new_run_dir(spark, prefix="landing"))
+
+
+def discover_and_land(spark: SparkSession, data_dir: str, landing_path: str | None = None) -> DataFrame:
+    return fetch.discover_and_land(release_pages(spark, data_dir), landing_path or new_run_dir(spark, prefix="landing"))
+
+
+# Landed workbook files.
+
+
+def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "workbook_files")
+
+
+def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wb.scan_workbooks(workbook_files(spark, data_dir))
+
+
+def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wb.workbook_quarantine(workbook_files(spark, data_dir))
+
+
+def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wb.duplicate_workbooks(workbook_files(spark, data_dir))
+
+
+def workbook_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.workbook_to_warehouse(spark, workbook_files(spark, data_dir))
+
+
+def incremental_workbook_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run the file stream over the landed table until it is caught up; the newest release's facts."""
+    query, state = wb_stream.incremental_workbook_ingest(
+        spark,
+        data_dir,
+        state_dir or new_run_dir(spark, prefix="workbook-ingest"),
+        file_glob="workbook_files.parquet",
+    )
+    query.awaitTermination()
+    return state.current_fact()
+
+
 # Sheet reading, cleaning and checks.
 
 
