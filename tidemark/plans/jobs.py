@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import presets
-from tidemark.operators import analytics, checks, merge, star
+from tidemark.operators import analytics, checks, distributions, merge, reporting, star, successors
 from tidemark.operators import sheets as sh
 from tidemark.plans import ingest, warehouse
 from tidemark.sources import fetch
@@ -249,3 +249,64 @@ recovery_vs_baseline_year = _analytic(analytics.recovery_vs_baseline_year)
 seasonal_profile_by_mode = _analytic(analytics.seasonal_profile_by_mode)
 reporting_completeness = _analytic(analytics.reporting_completeness)
 inactive_agencies_reporting = _analytic(analytics.inactive_agencies_reporting)
+
+
+# Side files: yearly forms, adjustment factors, recodes, mergers and the master file.
+
+
+def _upt_with_codes(rows: DataFrame) -> DataFrame:
+    return sh.transform_sheet(rows, presets.SHEETS[0], keep=["mode_code", "tos_code"])
+
+
+def merged_with_codes(rows: DataFrame) -> DataFrame:
+    """The merged measures with the UPT row's raw ``mode_code`` and ``tos_code`` carried along."""
+    first = _upt_with_codes(rows)
+    return merge.merge_measures([first] + [sh.transform_sheet(rows, s) for s in presets.SHEETS[1:]])
+
+
+def reduced_reporter_monthly_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.reduced_reporter_monthly_estimates(read_table(spark, data_dir, "reduced_reporters"))
+
+
+def apply_adjustment_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = merged_with_codes(sheet_rows(spark, data_dir)).drop("tos_code")
+    return reporting.apply_adjustment_factors(merged, read_table(spark, data_dir, "adjustment_factors"))
+
+
+def recode_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.recode_modes(_upt_with_codes(sheet_rows(spark, data_dir)))
+
+
+def final_successor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return successors.final_successor(read_table(spark, data_dir, "agency_successors"))
+
+
+def successor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    links = read_table(spark, data_dir, "agency_successors")
+    return successors.successor_rollup(
+        merged_measures(sheet_rows(spark, data_dir)), links, successors.final_successor(links)
+    )
+
+
+def trip_length_and_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.trip_length_and_unit_costs(read_table(spark, data_dir, "master_file"))
+
+
+def services_missing_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.services_missing_master(
+        _upt_with_codes(sheet_rows(spark, data_dir)), read_table(spark, data_dir, "master_file")
+    )
+
+
+def upt_per_capita_by_uza(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.upt_per_capita_by_uza(
+        merged_measures(sheet_rows(spark, data_dir)), read_table(spark, data_dir, "master_file")
+    )
+
+
+# Distributions.
+
+approx_distinct_services_by_uza = _analytic(distributions.approx_distinct_services_by_uza)
+upt_quantiles_by_mode = _analytic(distributions.upt_quantiles_by_mode)
+ridership_outliers = _analytic(distributions.ridership_outliers)
+gap_fill_estimates = _analytic(distributions.gap_fill_estimates)
