@@ -8,6 +8,7 @@ tables write under the session's warehouse folder; see :mod:`tidemark.plans.ware
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import presets
 from tidemark.operators import analytics, checks, distributions, merge, reporting, star, successors
@@ -17,6 +18,7 @@ from tidemark.sources import fetch
 from tidemark.sources import pages as pg
 from tidemark.sources import workbooks as wb
 from tidemark.sources.tables import new_run_dir, read_table
+from tidemark.streaming import submissions as subs
 from tidemark.streaming import workbooks as wb_stream
 
 
@@ -310,3 +312,78 @@ approx_distinct_services_by_uza = _analytic(distributions.approx_distinct_servic
 upt_quantiles_by_mode = _analytic(distributions.upt_quantiles_by_mode)
 ridership_outliers = _analytic(distributions.ridership_outliers)
 gap_fill_estimates = _analytic(distributions.gap_fill_estimates)
+
+
+# Agency submissions, read as a stream.  Each job runs its stream until it has caught up with
+# the submissions landed so far, with its state and tables in a fresh folder of the shared
+# checkpoint location, and returns the stored result.
+
+
+def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subs.submissions_stream(spark, data_dir, "submissions.parquet")
+
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, prefix="submission-cells")
+    query = subs.start_cell_table(_submissions(spark, data_dir), f"{run}/cells", f"{run}/checkpoint", f"{run}/work")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/cells")
+
+
+def _appended(spark: SparkSession, rows: DataFrame, prefix: str) -> DataFrame:
+    run = new_run_dir(spark, prefix=prefix)
+    subs.start_append(rows, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/table")
+
+
+def latest_submitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subs.latest_submitted_values(_cells(spark, data_dir))
+
+
+def withdrawn_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subs.withdrawn_values(_cells(spark, data_dir))
+
+
+def revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subs.revision_stats(_cells(spark, data_dir))
+
+
+def submission_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subs.submission_lag_by_month(_cells(spark, data_dir))
+
+
+def submission_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _appended(spark, subs.distinct_submissions(_submissions(spark, data_dir)), "submission-dedup")
+
+
+def late_submissions(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
+    return _appended(spark, subs.late_submissions(_submissions(spark, data_dir), days), "late-submissions")
+
+
+def daily_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, prefix="daily-counts")
+    query = subs.start_daily_counts(_submissions(spark, data_dir), f"{run}/counts", f"{run}/checkpoint", f"{run}/work")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/counts").select("day", "measure", "rows")
+
+
+def stored_measures(rows: DataFrame, path: str) -> DataFrame:
+    """The merged measures keyed by agency number and raw codes, stored partitioned by year."""
+    merged = merged_with_codes(rows).select(
+        F.col("ntd_id").cast("long").alias("ntd_id"),
+        "mode_code",
+        "tos_code",
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        *presets.MEASURES,
+    )
+    merged.write.mode("overwrite").partitionBy("year").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def fact_upsert_from_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, prefix="measures-upsert")
+    stored_measures(sheet_rows(spark, data_dir), f"{run}/measures")
+    cells = _cells(spark, data_dir)
+    out = subs.upsert_cells_into_measures(f"{run}/measures", cells, f"{run}/work")
+    return out.select("ntd_id", "mode_code", "tos_code", "year", "month", *presets.MEASURES)
