@@ -232,3 +232,14 @@ def distinct_workbooks(files: DataFrame) -> DataFrame:
     """The files minus the copies that ``duplicate_workbooks`` marks (path other than keep_path)."""
     copies = duplicate_workbooks(files).where(F.col("path") != F.col("keep_path")).select("path")
     return files.join(copies, "path", "left_anti")
+
+
+# The duplicate report stated in SQL over the landed table, used to test the job above.
+DUPLICATE_WORKBOOKS_SQL = """
+SELECT path, keep_path, copies FROM (
+    SELECT path,
+           min(path) OVER (PARTITION BY content) AS keep_path,
+           count(*) OVER (PARTITION BY content) AS copies
+    FROM workbook_files
+) WHERE copies > 1
+"""
