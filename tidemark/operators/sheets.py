@@ -116,6 +116,19 @@ def with_headers(rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return rows.join(header_rows(sheet_rows), ["file_path", "sheet"], "inner")
 
 
+def spread(rows: DataFrame, keys: Sequence[str] = ("file_path", "sheet", "row_idx")) -> DataFrame:
+    """Rows hashed over twice the session's task slots when the scan gives fewer splits than slots.
+
+    Every wide row becomes one long row per month, so a small input read as a single row group
+    would leave most cores idle in the unpivot.  An input with enough splits is left as it is,
+    so a large release pays no extra shuffle.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= slots:
+        return rows
+    return rows.repartition(2 * slots, *keys)
+
+
 def service_rows(
     sheet_rows: DataFrame,
     sheets: Sequence[str],
@@ -123,7 +136,7 @@ def service_rows(
     tos_labels: Mapping[str, str] = presets.TOS_LABELS,
 ) -> DataFrame:
     """Kept rows of the given sheets, wide: position, cleaned identifiers, cells and month list."""
-    kept = data_rows(sheet_rows, sheets).where(is_kept())
+    kept = spread(data_rows(sheet_rows, sheets).where(is_kept()))
     return with_headers(kept, sheet_rows).select(
         "file_path",
         "sheet",
