@@ -100,3 +100,24 @@ def successor_rollup(merged: DataFrame, successors: DataFrame, finals: DataFrame
         "UPT",
     )
     return credited.groupBy("ntd_id", "mode", "tos", "year", "month").agg(F.sum("UPT").alias("upt"))
+
+
+# The same resolution stated as a recursive SQL walk over the raw table, used to test the job.
+FINAL_SUCCESSOR_SQL = """
+WITH RECURSIVE
+links AS (SELECT DISTINCT predecessor_ntd_id AS p, successor_ntd_id AS s FROM agency_successors),
+out_degree AS (SELECT p, count(*) AS n, min(s) AS s FROM links GROUP BY p),
+walk(start_id, cur, hops, ok) AS (
+    SELECT p, s, 1, n = 1 FROM out_degree
+    UNION ALL
+    SELECT w.start_id, d.s, w.hops + 1, d.n = 1
+    FROM walk w JOIN out_degree d ON d.p = w.cur
+    WHERE w.ok AND w.hops <= (SELECT count(*) FROM out_degree)
+),
+ends AS (
+    SELECT start_id, cur, hops FROM walk
+    WHERE ok AND cur NOT IN (SELECT p FROM out_degree)
+)
+SELECT o.p AS ntd_id, e.cur AS final_ntd_id, CAST(e.hops AS INTEGER) AS hops
+FROM out_degree o LEFT JOIN ends e ON e.start_id = o.p
+"""
