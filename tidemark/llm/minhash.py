@@ -31,7 +31,7 @@ from tidemark.llm.stores import store
 SIDE, PAIR, SKETCH = 7, 2, 32
 #: Share of equal sketch bytes from which two nodes come into one cluster.
 ROUGHLY_ALIKE = 0.55
-BLOCK_DOCS = 1000
+BLOCK_DOCS = 400
 _FACTORS = arrays.mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -118,7 +118,8 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, least: flo
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != own) | (F.col("blocks") == 1))
     units = F.transform(others, lambda i: F.xxhash64("component", F.least(i, own), F.greatest(i, own)))
     placed = store(clusters.join(count, "component").select("node", units.alias("units")), "placed")
-    rows = docs.join(placed, "node").select(F.explode("units").alias("unit"), "node", "text")
+    # texts are shuffled at any size: a plan that changes with it would hide what a larger corpus costs
+    rows = docs.join(placed.hint("merge"), "node").select(F.explode("units").alias("unit"), "node", "text")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "unit"):

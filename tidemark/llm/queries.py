@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, minhash, mixing, quality_rules, url_rules
+from tidemark.llm import decontaminate, html_text, languages, minhash, mixing, quality_model, quality_rules, toxicity, url_rules
 from tidemark.llm import repeated_passages as repeated_passages_in
 from tidemark.llm.stores import store
 from tidemark.sources.tables import read_table
@@ -67,3 +67,44 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document lie in 50-byte strings that an earlier document has too, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_passages_in.cut_repeats(repeated_passages_in.find_repeats(docs), drop=("text",))
+
+
+def _held_out(parts: int, part: int) -> F.Column:
+    """Whether a document belongs to the part that models are tested on and never see."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == part
+
+
+def _labelled(spark: SparkSession, data_dir: str, label: str, held_out: F.Column) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", label)
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def _scored(found: DataFrame, held_out: F.Column) -> DataFrame:
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, as learned from three quarters of the labels."""
+    held_out = _held_out(4, 2)
+    model = toxicity.learn(_labelled(spark, data_dir, "toxic", held_out), "toxic")
+    return _scored(toxicity.score(read_table(spark, data_dir, "documents").select("doc_id", "text"), model), held_out)
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, as learned from four fifths of the labels."""
+    held_out = _held_out(5, 0)
+    model = quality_model.learn(_labelled(spark, data_dir, "quality", held_out), "quality")
+    return _scored(quality_model.score(read_table(spark, data_dir, "documents").select("doc_id", "text"), model), held_out)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, as learned from four fifths of them."""
+    held_out = F.coalesce(_held_out(5, 0), F.lit(False))
+    docs = read_table(spark, data_dir, "documents")
+    model = languages.learn(docs.where(~held_out).select("doc_id", "text", "lang"))
+    return languages.identify(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return html_text.main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))

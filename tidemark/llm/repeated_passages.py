@@ -8,9 +8,10 @@ would need one in five for windows of 50 bytes.
 
 1. Windows in a row that share a sample are one segment.  Segments are sorted by their sample, then by
    their whole text, then by document, and compared with the ones next to them.  One that also stands in
-   an earlier document is repeated, and one whose sample stands nowhere else is not.
-2. What is left are segments that agree around the sample but not to their ends, as at the edges of a
-   passage.  The same sort runs again on each of their windows.
+   an earlier document is repeated.  Of the others, one can only have a repeated window if another
+   document has the same sample with the same text on one of its sides.
+2. Such segments agree around the sample but not to their ends, as at the edges of a passage.  The same
+   sort runs again on each of their windows.
 3. The repeated windows of each document, laid over each other, are its repeated passages.
 
 Tasks compare the segments of their own texts first and send only one of many equal ones to the sort,
@@ -34,12 +35,17 @@ from tidemark.llm.stores import store
 PASSAGE_BYTES = 50
 #: What a row of a sort is: to be compared, known to be repeated, known to need its windows compared, or a sign that others have this sample.
 OPEN, REPEATED, UNSURE, SIGN = range(4)
-SORTED = "key long, whole long, node long, version int, start long, windows int, kind int"
+SORTED = "key long, whole long, node long, version int, start long, windows int, kind int, sides int"
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, sample hash and text hash of each segment of a block."""
+    """First window, number of windows, sample hash, text hash and side hashes of each segment of a block.
+
+    A window reaches beyond its sample by half of the remaining bytes or more on one side at least.  The
+    side hashes are a byte for each side's bytes up to there, so windows can only be equal where one is.
+    """
     gram = 2 * size // 5
+    side = (size - gram + 1) // 2
     width = size - gram + 1
     inside = np.zeros(len(data) + 1, np.int32)
     long = np.diff(offsets) >= size
@@ -47,7 +53,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     np.add.at(inside, offsets[1:][long] - size + 1, -1)
     window = np.flatnonzero(np.cumsum(inside[:-1]))
     if not len(window):
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 3
     sums = arrays.prefix_sums(data)
     n = len(data) - gram + 1
     sample = arrays.span_hash(sums, slice(0, n), slice(gram, gram + n))
@@ -62,23 +68,41 @@ def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     first = np.flatnonzero(np.diff(at, prepend=-1))
     count = np.diff(first, append=len(at))
     start = window[first]
-    return start, count, sample[at[first]], arrays.span_hash(sums, start, start + count + size - 1)
+    at = at[first]
+    left = arrays.span_hash(sums, np.maximum(at - side, 0), at) & np.uint64(0xFF)
+    right = arrays.span_hash(sums, at + gram, np.minimum(at + gram + side, len(data))) & np.uint64(0xFF)
+    return start, count, sample[at], arrays.span_hash(sums, start, start + count + size - 1), left << np.uint64(8) | right
 
 
-def compare(key: np.ndarray, whole: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows have an equal one in an earlier document, and which others share only their key with another document."""
-    order = np.lexsort((node, whole, key))
-    k, w, d = key[order], whole[order], node[order]
-    new_key = np.diff(k, prepend=~k[:1]) != 0
-    new_text = new_key | (np.diff(w, prepend=~w[:1]) != 0)
-    text_of, key_of = np.cumsum(new_text) - 1, np.cumsum(new_key) - 1
-    earliest = d[new_text]
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination begins in sorted columns."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return new
+
+
+def compare(key: np.ndarray, whole: np.ndarray, node: np.ndarray, sides: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have an equal one in an earlier document, and which others agree in key and one side with another document."""
     repeated, shared = np.zeros(len(key), bool), np.zeros(len(key), bool)
-    later = d > earliest[text_of]
-    starts = np.flatnonzero(new_key)
-    several = (np.minimum.reduceat(d, starts) < np.maximum.reduceat(d, starts)) & (np.add.reduceat(new_text, starts, dtype=np.int64) > 1)
-    repeated[order], shared[order] = later, several[key_of] & ~later
-    return repeated, shared
+    order = np.lexsort((node, whole, key))
+    new = _runs(key[order], whole[order])
+    repeated[order] = node[order] > node[order][new][np.cumsum(new) - 1]
+    if sides is not None and len(key):
+        # most keys stand alone; the rest is looked at once for each side
+        new = np.flatnonzero(_runs(key[order]))
+        many = order[np.repeat(np.diff(new, append=len(key)) > 1, np.diff(new, append=len(key)))]
+        for shift in (8, 0) if len(many) else ():
+            side = (sides[many] >> shift) & 0xFF
+            inner = np.lexsort((whole[many], side, key[many]))
+            by, side = many[inner], side[inner]
+            new = _runs(key[by], side)
+            start = np.flatnonzero(new)
+            texts = np.add.reduceat(_runs(key[by], side, whole[by]), start, dtype=np.int64)
+            several = (np.minimum.reduceat(node[by], start) < np.maximum.reduceat(node[by], start)) & (texts > 1)
+            shared[by] |= several[np.cumsum(new) - 1]
+    return repeated, shared & ~repeated
 
 
 def _joined(start: np.ndarray, count: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,29 +114,28 @@ def _joined(start: np.ndarray, count: np.ndarray, rows: np.ndarray) -> tuple[np.
     return start[first], np.add.reduceat(count, first)
 
 
-def _batch(kind: int, key, whole, node, version, start, count) -> pa.RecordBatch:
-    columns = [key.view(np.int64), whole.view(np.int64), node, version, start, count.astype(np.int32), np.full(len(key), kind, np.int32)]
+def _batch(kind: int, key, whole, node, version, start, count, sides) -> pa.RecordBatch:
+    columns = [key.view(np.int64), whole.view(np.int64), node, version, start, count.astype(np.int32), np.full(len(key), kind, np.int32), sides.astype(np.int32)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in SORTED.split(", ")])
 
 
-def _send(rows: pa.RecordBatch, offsets: np.ndarray, start, count, key, whole, again: bool) -> Iterator[pa.RecordBatch]:
+def _send(rows: pa.RecordBatch, offsets: np.ndarray, start, count, key, whole, sides=None) -> Iterator[pa.RecordBatch]:
     """The segments of a block for the sort, after those that the block itself can settle."""
     ids, versions = (rows.column(rows.schema.get_field_index(c)).to_numpy() for c in ("node", "version"))
     text = np.searchsorted(offsets, start, "right") - 1
-    repeated, shared = compare(key, whole, ids[text]) if len(key) else (np.zeros(0, bool),) * 2
-    if not again:
-        shared &= False
+    repeated, shared = compare(key, whole, ids[text], sides)
+    sides = np.zeros(len(key), np.int64) if sides is None else sides
     left = ~repeated & ~shared
-    yield _batch(OPEN, key[left], whole[left], ids[text[left]], versions[text[left]], start[left] - offsets[text[left]], count[left])
+    yield _batch(OPEN, key[left], whole[left], ids[text[left]], versions[text[left]], start[left] - offsets[text[left]], count[left], sides[left])
     for kind, some in ((REPEATED, repeated), (UNSURE, shared)):
         s, n = _joined(start, count, some)
         t = np.searchsorted(offsets, s, "right") - 1
         spread = arrays.mix(ids[t].view(np.uint64) + s.view(np.uint64))
-        yield _batch(kind, spread, spread, ids[t], versions[t], s - offsets[t], n)
-    signs = np.unique(key[shared], return_index=True)[1]
-    if len(signs):
-        t, k = text[shared][signs], key[shared][signs]
-        yield _batch(SIGN, k, arrays.mix(k), ids[t], versions[t], np.zeros(len(k), np.int64), np.zeros(len(k), np.int32))
+        yield _batch(kind, spread, spread, ids[t], versions[t], s - offsets[t], n, np.zeros(len(s)))
+    some = np.flatnonzero(shared)
+    if len(some):  # one sign for each key and side is enough
+        signs = np.unique(np.concatenate([some[np.unique(key[some] + arrays.mix((sides[some] >> np.uint64(shift) & np.uint64(0xFF)) + np.uint64(1)), return_index=True)[1]] for shift in (8, 0)]))
+        yield _batch(SIGN, key[signs], arrays.mix(key[signs]), ids[text[signs]], versions[text[signs]], np.zeros(len(signs), np.int64), np.zeros(len(signs)), sides[signs])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +145,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, shared = row["kind"] == REPEATED, row["kind"] == UNSURE
         met = np.flatnonzero((row["kind"] == OPEN) | (row["kind"] == SIGN))
         if len(met):
-            repeated[met], shared[met] = compare(row["key"][met], row["whole"][met], row["node"][met])
+            repeated[met], shared[met] = compare(row["key"][met], row["whole"][met], row["node"][met], row["sides"][met])
         found = (repeated | shared) & (row["kind"] != SIGN)
         yield pa.RecordBatch.from_arrays([pa.array(row[c][found]) for c in ("node", "version", "start", "windows")] + [pa.array(shared[found])], ["node", "version", "start", "windows", "unsure"])
 
@@ -157,8 +180,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in arrays.blocks(batches, "text"):
-            start, count, key, whole = segments(data, offsets, size)
-            yield from _send(rows, offsets, start, count, key, whole, True)
+            yield from _send(rows, offsets, *segments(data, offsets, size))
 
     found = store(_sort(texts.mapInArrow(cut, SORTED)), "segments")
 
@@ -167,7 +189,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
             start, count = _spans(rows, offsets)
             each = np.unique(np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum()))
             sums = arrays.prefix_sums(data)
-            yield from _send(rows, offsets, each, np.ones(len(each), np.int64), arrays.span_hash(sums, each, each + size), arrays.span_hash(sums, each, each + size // 2), False)
+            yield from _send(rows, offsets, each, np.ones(len(each), np.int64), arrays.span_hash(sums, each, each + size), arrays.span_hash(sums, each, each + size // 2))
 
     unsure = texts.join(_by_document(found.where("unsure")), ["node", "version"])
     single = store(_sort(unsure.mapInArrow(windows, SORTED)), "windows")
