@@ -197,11 +197,14 @@ def example_pages(count: int, seed: int = 1) -> Iterator[str]:
     prose = lambda n: " ".join(sentence(16) for _ in range(dice.randrange(1, n)))
     links = lambda n: "".join(f'<li><a href="/{word()}">{sentence(4)}</a></li>' for _ in range(dice.randrange(2, n)))
 
+    other = "part-other"
+
     def element(tags: str, names: str, inner: str, part: str = "") -> str:
-        tag, name = pick(*tags.split()), pick(*names.split(), "")
+        tag, name = pick(*tags.split()), pick(*names.split())
+        if part != other or tag in ("nav", "aside", "header", "footer"):  # a plain one could be anything
+            name = pick(name, name, name, "")
         return f"<{tag}{pick(' class', ' id')}=\"{name} {part}\">{inner}</{tag}>" if name or part else f"<{tag}>{inner}</{tag}>"
 
-    other = "part-other"
     extras = [
         lambda: element("nav div ul", "nav menu main-menu navigation breadcrumbs", f"<ul>{links(12)}</ul>", other),
         lambda: element("aside div section", "sidebar related recommended widget", f"<h3>{sentence(4)}</h3><ul>{links(8)}</ul>" + pick("", f"<p>{prose(3)}</p>"), other),
