@@ -194,7 +194,8 @@ def example_pages(count: int, seed: int = 1) -> Iterator[str]:
     chance = lambda p: dice.random() < p
     word = lambda: "".join(pick(*"abdeghiklmnoprstuvz") + pick(*"aeiou") for _ in range(dice.randrange(1, 5)))
     sentence = lambda n: " ".join(word() for _ in range(dice.randrange(1, n))).capitalize() + pick(".", ".", ".", "!!", "")
-    prose = lambda n: " ".join(sentence(16) for _ in range(dice.randrange(1, n)))
+    endless = lambda: " ".join([word()] * pick(1, 1, 20) + [word() for _ in range(dice.randrange(20, 400))])  # without an end mark
+    prose = lambda n: endless() if n > 4 and chance(0.08) else " ".join(sentence(16) for _ in range(dice.randrange(1, n)))
     links = lambda n: "".join(f'<li><a href="/{word()}">{sentence(4)}</a></li>' for _ in range(dice.randrange(2, n)))
 
     other = "part-other"
@@ -216,7 +217,7 @@ def example_pages(count: int, seed: int = 1) -> Iterator[str]:
     comments = lambda: element("section div ol", "comments comment-list replies discussion responses", "".join(element("div li article", "comment reply", f"<p>{prose(4)}</p>") for _ in range(dice.randrange(1, 8))), other)
     for _ in range(count):
         body = [f"<{(h := pick('h1', 'h1', 'h2'))}>{sentence(12)}</{h}>"] if chance(0.8) else []
-        for _ in range(1 + int(math.log(1 - dice.random()) / math.log(0.85))):
+        for _ in range(1 + int(math.log(1 - dice.random()) / math.log(pick(0.5, 0.85, 0.9)))):
             kind = dice.random()
             body.append(
                 f"<p>{prose(9)}</p>" if kind < 0.7 else f"<p>{sentence(3)}</p>" if kind < 0.8 else f"<h2>{sentence(8)}</h2>" if kind < 0.88 else f"<ul>{''.join(f'<li>{sentence(12)}</li>' for _ in range(4))}</ul>" if kind < 0.93 else f"<blockquote><p>{prose(3)}</p></blockquote>" if kind < 0.96 else pick(*extras)()
