@@ -1,7 +1,7 @@
 """Texts as byte arrays: splitting, hashing and counting whole Arrow batches at once with numpy.
 
 Spark hands documents to tasks in Arrow batches.  The functions here work on the UTF-8 bytes of a
-few megabytes of texts at a time, so a task's memory doesn't depend on how many texts it gets, and
+few megabytes of texts at a time at most, so a task's memory doesn't depend on how many texts it gets, and
 no text is ever cut: one longer than a block makes a block of its own.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 #: An odd multiplier for polynomial hashes modulo 2**64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)

@@ -179,13 +179,13 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     texts = docs.where("node is not null").select("node", "version", F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in arrays.blocks(batches, "text"):
+        for rows, data, offsets in arrays.blocks(batches, "text", 2 * arrays.BLOCK_BYTES):
             yield from _send(rows, offsets, *segments(data, offsets, size))
 
     found = store(_sort(texts.mapInArrow(cut, SORTED)), "segments")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in arrays.blocks(batches, "text", arrays.BLOCK_BYTES // 2):
+        for rows, data, offsets in arrays.blocks(batches, "text"):
             start, count = _spans(rows, offsets)
             each = np.unique(np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum()))
             sums = arrays.prefix_sums(data)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tidemark.sources.tables import new_run_dir, pin
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Shuffle files go with the job that wrote them, and Arrow batches stay small, since texts can be long.
+SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -16,12 +17,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     behind the write go when it ends, so a job of several steps needs the disk of its largest one.
     """
     spark = df.sparkSession
-    before = spark.conf.get(CLEANUP, None)
-    spark.conf.set(CLEANUP, "true")
+    before = {key: spark.conf.get(key, None) for key in SETTINGS}
     try:
+        for key, value in SETTINGS.items():
+            spark.conf.set(key, value)
         return pin(df, new_run_dir(spark, prefix=name))
     finally:
-        if before is None:
-            spark.conf.unset(CLEANUP)
-        else:
-            spark.conf.set(CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

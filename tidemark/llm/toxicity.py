@@ -107,9 +107,12 @@ def _lexicon(codes: list[np.ndarray], toxic: np.ndarray, least_ratio: float) ->
         for shorter, (known, _) in lexicon.items():
             fresh = ~np.isin(_cut(code, shorter), known)
             text, code = text[fresh], code[fresh]
-        pairs = np.unique(np.stack([_cut(code, length), text.astype(np.uint64)]), axis=1)
-        names, number = np.unique(pairs[0], return_inverse=True)
-        bad = np.bincount(number, toxic[pairs[1].astype(np.int64)], len(names))
+        cut = _cut(code, length)
+        order = np.lexsort((text, cut))
+        cut, own = cut[order], text[order]
+        once = np.append(True, (cut[1:] != cut[:-1]) | (own[1:] != own[:-1]))[: len(cut)]  # a text counts once
+        names, number = np.unique(cut[once], return_inverse=True)
+        bad = np.bincount(number, toxic[own[once]], len(names))
         good = np.bincount(number, minlength=len(names)) - bad
         ratio = (bad + 0.1) / (toxic.sum() + 1) * ((~toxic).sum() + 1) / (good + 0.1)
         each = bad + good
@@ -154,7 +157,7 @@ def _patterns(data: np.ndarray, offsets: np.ndarray, lexicon: dict, table: Trans
     return np.log1p(out)
 
 
-def learn(docs: DataFrame, label: str, text: str = "text", doc_id: str = "doc_id", per_label: int = 8000, least_ratio: float = 4.0) -> dict:
+def learn(docs: DataFrame, label: str, text: str = "text", doc_id: str = "doc_id", per_label: int = 3000, least_ratio: float = 4.0) -> dict:
     """Learn the insulting word beginnings and the patterns' weights from about ``per_label`` documents of each label.
 
     Without documents of both labels nothing is known to be insulting, and every score is near 0.
