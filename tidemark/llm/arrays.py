@@ -155,6 +155,7 @@ def with_columns(df: DataFrame, measure: Callable[[pa.RecordBatch, np.ndarray, n
             found = measure(rows, data, offsets)
             columns = [rows.column(rows.schema.get_field_index(f.name)) for f in kept] + [_array(found[f.name]) for f in new.fields]
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in [*kept, *new.fields]])
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
 
     return df.mapInArrow(run, T.StructType([*kept, *new.fields]))
 

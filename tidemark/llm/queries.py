@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, html_text, languages, minhash, mixing, quality_model, quality_rules, toxicity, url_rules
+from tidemark.llm import decontaminate, html_text, languages, minhash, mixing, quality_model, quality_rules, samples, toxicity, url_rules
 from tidemark.llm import repeated_passages as repeated_passages_in
 from tidemark.llm.stores import store
 from tidemark.sources.tables import read_table
@@ -21,6 +21,7 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 SOURCE_WEIGHTS = (5, 2, 1)
+LABELLED = 3000
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -75,8 +76,9 @@ def _held_out(parts: int, part: int) -> F.Column:
 
 
 def _labelled(spark: SparkSession, data_dir: str, label: str, held_out: F.Column) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", label)
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    """Texts to learn from.  At most about ``LABELLED`` ids of each label are sent to the texts, which aren't shuffled."""
+    labels = samples.labelled_sample(read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", label), label, LABELLED)
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
 
 def _scored(found: DataFrame, held_out: F.Column) -> DataFrame:
