@@ -34,7 +34,7 @@ def clean_name(raw: str | None) -> str | None:
     """
     if raw is None:
         return None
-    text = unicodedata.normalize("NFKD", str(raw))
+    text = unicodedata.normalize("NFD", str(raw))
     text = "".join(ch for ch in text if not unicodedata.combining(ch))
     text = _APOSTROPHES.sub("", text).lower()
     text = _SEPARATORS.sub("_", text)

@@ -117,16 +117,13 @@ def with_headers(rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, keys: Sequence[str] = ("file_path", "sheet", "row_idx")) -> DataFrame:
-    """Rows hashed over twice the session's task slots when the scan gives fewer splits than slots.
+    """Rows dealt evenly by key, since each wide row becomes one long row per month.
 
-    Every wide row becomes one long row per month, so a small input read as a single row group
-    would leave most cores idle in the unpivot.  An input with enough splits is left as it is,
-    so a large release pays no extra shuffle.
+    A whole release can come as one row group, which a single task would otherwise unpivot.
     """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= slots:
-        return rows
-    return rows.repartition(2 * slots, *keys)
+    spark = rows.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def service_rows(

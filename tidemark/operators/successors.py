@@ -10,6 +10,8 @@ more hops than there are agencies is on a cycle or runs into one.  Both resolve
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +40,13 @@ def successor_links(successors: DataFrame) -> DataFrame:
     )
 
 
-def final_successor(successors: DataFrame, work_dir: str | None = None, max_rounds: int = 64) -> DataFrame:
+def final_successor(successors: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``ntd_id, final_ntd_id, hops`` for every predecessor; null for ambiguous or cyclic chains."""
     spark = successors.sparkSession
     work_dir = work_dir or new_run_dir(spark, prefix="successors")
     cur = pin(successor_links(successors), f"{work_dir}/round-0")
     agencies = cur.count()
-    for i in range(1, max_rounds + 1):
+    for i in count(1):  # hops double each time
         if cur.where((F.col("state") == OPEN) & (F.col("hops") <= agencies)).limit(1).count() == 0:
             break
         nxt = cur.select(

@@ -25,13 +25,14 @@ from tidemark import presets
 from tidemark.operators import star
 from tidemark.plans import warehouse
 from tidemark.sources import workbooks as wb
+from tidemark.sources.tables import read_if_present
 
 FILES_SCHEMA = "path string, modification_time timestamp, length long, content binary"
 
 
 def release_of(path: F.Column) -> F.Column:
     """The folder right before the file name; empty for a bare file name."""
-    return F.element_at(F.split(path, "/"), -2)
+    return F.coalesce(F.try_element_at(F.split(path, "/"), F.lit(-2)), F.lit(""))
 
 
 class WorkbookIngest:
@@ -62,11 +63,8 @@ class WorkbookIngest:
         return f"{self.state}/current"
 
     def _recorded(self, path: str, before_batch: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(path)
-        except Exception:  # nothing recorded yet
-            return None
-        return df if before_batch is None else df.where(F.col("batch_id") < before_batch)
+        df = read_if_present(self.spark, path)
+        return df if df is None or before_batch is None else df.where(F.col("batch_id") < before_batch)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         files = batch.select("path", "content").dropDuplicates(["path"])
