@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tidemark.llm import arrays
 from tidemark.llm.stores import store
 
-#: How byte-level vocabularies split text before merging; runs are bounded so that endless words stay cheap.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}{1,200}| ?\p{N}{1,200}| ?[^\s\p{L}\p{N}]{1,200}|\s{1,200}(?!\S)|\s{1,200}"""
+#: How byte-level vocabularies split text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SYMBOLS = arrays.byte_class(*[(ord(c), ord(c)) for c in "#*$%&|<>"])
 #: First bytes of the characters of some scripts in UTF-8; everything else beyond ASCII counts as other.
 SCRIPTS = {"latin": ((0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)), "greek": ((0xCD, 0xCF),), "cyrillic": ((0xD0, 0xD3),), "semitic": ((0xD6, 0xDB),), "indic": ((0xE0, 0xE0),), "east asian": ((0xE3, 0xED),)}
