@@ -130,7 +130,8 @@ def judge_documents(docs: DataFrame, vocabulary: str, text: str = "text", lang:
     measured = measure_texts(docs.withColumn("_lang", F.col(lang).cast("string")), vocabulary, text, drop)
     measured = store(measured.withColumn("base_failed", failed).withColumn("_group", F.coalesce("_lang", "script")).drop("_lang"), "measured")
 
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"_{m}") for m in MEASURES]
+    # rounded, so that few distinct values are counted and the exact quartiles are the same in every run
+    quartiles = [F.percentile(F.round(m, 3), [0.25, 0.5, 0.75]).alias(f"_{m}") for m in MEASURES]
     bands = measured.where("not base_failed").groupBy("_group").agg(*quartiles)
     inside = F.lit(True)
     for m, least in NARROWEST.items():
