@@ -1,5 +1,7 @@
 import datetime as dt
 
+from conftest import SHEET_ROW_SCHEMA, sheet
+
 from tidemark.operators import reporting, successors
 
 
@@ -78,3 +80,35 @@ def test_trip_length_nulls_on_zero(spark):
     out = {r.ntd_id: r for r in reporting.trip_length_and_unit_costs(master).collect()}
     assert out[1].avg_trip_length is None and out[1].cost_per_trip is None
     assert out[2].avg_trip_length == 10.0 and out[2].fare_per_trip is None and out[2].cost_per_trip == 2.0
+
+
+def test_totals_add_yearly_reporters_without_counting_twice(spark):
+    ids = lambda n: [n, None, "A", "Active", "F", None, None, "MB", "Bus", "DO"]
+    rows = []
+    for name in ("UPT", "VOMS"):
+        rows += sheet("f", name, ["12/2011", "1/2012", "1/2013"], [ids("1") + ["10", "20", "40"], ids("2") + ["1", "2", "4"], [None] * 9 + ["Total", "9"]])
+    forms = [(1, 2, 2011, 120.0, 0.0, 0.0, 3, 1), (2, 2, 2010, 12.0, 0.0, 0.0, 3, 1), (3, 9, 2012, None, 0.0, 0.0, 5, 1)]
+    forms = spark.createDataFrame(forms, "form_id long, ntd_id long, report_year int, upt double, vrm double, vrh double, voms int, received_at int")
+    found = reporting.national_totals(spark.createDataFrame(rows, SHEET_ROW_SCHEMA), forms)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("UPT", 2011, 12, 11.0, None, 11.0, 11.0, 11.0),
+        ("UPT", 2012, 1, 20.0, 10.0, 30.0, 31.0, 41.0),
+        ("UPT", 2013, 1, 44.0, None, 44.0, 44.0, 44.0),
+        ("VOMS", 2011, 12, 11.0, None, 11.0, None, None),
+        ("VOMS", 2012, 1, 20.0, 3.0, 23.0, None, None),
+        ("VOMS", 2013, 1, 44.0, 5.0, 49.0, None, None),
+    ]
+
+
+def test_annual_report_is_held_against_its_fiscal_year(spark):
+    ids = ["00007", None, "A", "Active", "F", None, None, "MB", "Bus", "DO"]
+    rows = sheet("f", "UPT", ["6/2021", "7/2021", "6/2022", "7/2022"], [ids + ["1", "2", "4", "8"], ids + ["1", "2", "4", "8"], ids + ["5", "100"], ids + ["5", "100", None]])
+    master = [(7, "MB", "DO", 2022, 6, 53.0), (7, "MB", "DO", 2022, 6, 0.0), (7, "MB", "DO", 2022, None, 1.0), (7, "MB", "PT", 2022, 6, None)]
+    master = spark.createDataFrame(master, "ntd_id long, mode string, tos string, report_year int, fy_end_month int, unlinked_trips double")
+    found = reporting.annual_report_reconciliation(spark.createDataFrame(rows, SHEET_ROW_SCHEMA), master)
+    assert sorted((tuple(r)[2:] for r in found.collect()), key=str) == [
+        ("DO", 2022, 0.0, 106.0, 2, 106.0, None),
+        ("DO", 2022, 1.0, None, 0, None, None),
+        ("DO", 2022, 53.0, 106.0, 2, 53.0, 2.0),
+        ("PT", 2022, None, None, 0, None, None),
+    ]

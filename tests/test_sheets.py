@@ -55,3 +55,18 @@ def test_rows_without_keys_and_invalid_cells(spark):
     assert dropped == 2
     bad = sh.invalid_measure_cells(rows(spark)).where("sheet = 'UPT'").collect()
     assert len(bad) == 1
+
+
+def test_merging_whole_rows_equals_merging_months(spark):
+    """Files with other months, a month that a header repeats, a repeated service and a missing one."""
+    data = []
+    for i, name in enumerate(presets.SHEETS):
+        months = [["1/2002", "2/2002", "3/2002"], ["2/2002", "1/2002"], ["1/2002", "1/2002"], ["5/2002"]][i]
+        data += sheet("a", name, months, [IDS + ["1", "2", "3"], IDS + ["4", "5"], ["7", *IDS[1:], str(i)]])
+        data += sheet("b", name, ["1/2002", None], [IDS + ["6", "7"]] + ([["8", *IDS[1:], "9"]] if i != 1 else []))
+    df = spark.createDataFrame(data, SHEET_ROW_SCHEMA)
+    by_month = merge.merge_measures([sh.transform_sheet(df, s) for s in presets.SHEETS])
+    by_row = merge.merge_sheets(df)
+    assert by_row.columns == by_month.columns
+    rows = [sorted(map(repr, x.collect())) for x in (by_row, by_month)]
+    assert rows[0] == rows[1] and len(rows[0]) > 20

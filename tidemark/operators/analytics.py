@@ -65,8 +65,8 @@ def calendar_year_totals(merged: DataFrame) -> DataFrame:
 
 def industry_totals_rollup(merged: DataFrame) -> DataFrame:
     """Monthly totals per (mode, tos), per mode, and overall; VOMS is a peak and is not summed."""
-    df = with_period(merged)
-    g = df.groupingSets(
+    by_codes = with_period(merged).groupBy("year", "month", "mode", "tos").agg(*[F.sum(m).alias(m) for m in ("UPT", "VRM", "VRH")])
+    g = by_codes.groupingSets(
         [["year", "month", "mode", "tos"], ["year", "month", "mode"], ["year", "month"]],
         "year",
         "month",
@@ -105,8 +105,8 @@ def yoy_change_by_mode(merged: DataFrame) -> DataFrame:
     """Monthly trips per mode against the same month a year before."""
     df = with_period(merged)
     cur = df.groupBy("mode", "year", "month", "period").agg(F.sum("UPT").alias("upt"))
-    prev = cur.select(F.col("mode").alias("p_mode"), (F.col("period") + 12).alias("p_period"), F.col("upt").alias("upt_prev"))
-    j = cur.join(prev, (F.col("mode") == F.col("p_mode")) & (F.col("period") == F.col("p_period")), "left")
+    year_before = Window.partitionBy("mode").orderBy("period").rangeBetween(-12, -12)
+    j = cur.withColumn("upt_prev", F.when(F.col("period").isNotNull(), F.max("upt").over(year_before)))
     change = F.when(F.col("upt_prev") != 0, F.col("upt") / F.col("upt_prev") - 1)
     return j.select("mode", "year", "month", "upt", "upt_prev", change.alias("change"))
 
@@ -127,8 +127,7 @@ def uza_upt_share(merged: DataFrame) -> DataFrame:
     """Each urbanized area's share of the year's trips across all areas."""
     df = with_period(merged)
     per = df.groupBy("year", "uace_cd").agg(F.sum("UPT").alias("upt"))
-    totals = per.groupBy(F.col("year").alias("t_year")).agg(F.sum("upt").alias("total"))
-    j = per.join(totals, F.col("year").eqNullSafe(F.col("t_year")), "left")
+    j = per.withColumn("total", F.sum("upt").over(Window.partitionBy("year")))
     share = F.when(F.col("total") != 0, F.col("upt") / F.col("total"))
     return j.select("year", "uace_cd", "upt", share.alias("share"))
 
@@ -160,11 +159,8 @@ def recovery_vs_baseline_year(merged: DataFrame, baseline_year: int = 2019) -> D
     """Trips per mode and month after the baseline year, as a ratio to the same baseline month."""
     df = with_period(merged)
     per = df.groupBy("mode", "year", "month").agg(F.sum("UPT").alias("upt"))
-    base = per.where(F.col("year") == baseline_year).select(
-        F.col("mode").alias("b_mode"), F.col("month").alias("b_month"), F.col("upt").alias("base")
-    )
-    later = per.where(F.col("year") > baseline_year)
-    j = later.join(base, (F.col("mode") == F.col("b_mode")) & (F.col("month") == F.col("b_month")), "left")
+    in_baseline = F.max(F.when(F.col("year") == baseline_year, F.col("upt"))).over(Window.partitionBy("mode", "month"))
+    j = per.withColumn("base", in_baseline).where(F.col("year") > baseline_year)
     return j.select("mode", "year", "month", F.when(F.col("base") != 0, F.col("upt") / F.col("base")).alias("ratio"))
 
 
@@ -172,12 +168,9 @@ def seasonal_profile_by_mode(merged: DataFrame) -> DataFrame:
     """Mean share of a complete year's trips that falls in each calendar month, by mode."""
     df = with_period(merged)
     per = df.groupBy("mode", "year", "month").agg(F.sum("UPT").alias("upt"))
-    years = per.groupBy(F.col("mode").alias("y_mode"), F.col("year").alias("y_year")).agg(
-        F.count_distinct(F.when(F.col("upt").isNotNull() & F.col("month").between(1, 12), F.col("month"))).alias("months"),
-        F.sum("upt").alias("total"),
-    )
-    complete = years.where((F.col("months") == 12) & (F.col("total") > 0))
-    j = per.join(complete, (F.col("mode") == F.col("y_mode")) & (F.col("year") == F.col("y_year")), "inner")
+    of_year = Window.partitionBy("mode", "year")
+    reported = F.count_if(F.col("upt").isNotNull() & F.col("month").between(1, 12)).over(of_year)
+    j = per.withColumn("months", reported).withColumn("total", F.sum("upt").over(of_year)).where("months = 12 and total > 0")
     return j.groupBy("mode", "month").agg(
         F.avg(F.col("upt") / F.col("total")).alias("share"), F.count_distinct("year").alias("years")
     )
@@ -191,15 +184,9 @@ def reporting_completeness(merged: DataFrame) -> DataFrame:
     return g.select("year", "month", "services", "reported", (F.col("reported") / F.col("services")).alias("share"))
 
 
-def inactive_agencies_reporting(merged: DataFrame, window_months: int = 12) -> DataFrame:
-    """Services marked Inactive with any value in the twelve months ending at the release's last month.
-
-    The last month is one aggregate value, read on the driver and applied as a literal filter.
-    """
+def inactive_agencies_reporting(merged: DataFrame, last_period: int, window_months: int = 12) -> DataFrame:
+    """Services marked Inactive with any value in the twelve months that end with ``last_period``."""
     df = with_period(merged)
-    last = df.agg(F.max("period")).first()[0]
-    if last is None:
-        last = 0
     any_value = F.col("UPT").isNotNull() | F.col("VRM").isNotNull() | F.col("VRH").isNotNull() | F.col("VOMS").isNotNull()
-    recent = df.where((F.col("status") == "Inactive") & any_value & (F.col("period") > F.lit(last - window_months)))
+    recent = df.where((F.col("status") == "Inactive") & any_value & (F.col("period") > last_period - window_months))
     return recent.groupBy(*_svc()).agg(F.count_distinct("period").alias("months"))

@@ -1,17 +1,24 @@
-"""Merging the long tables of several measures into one row per service-month."""
+"""Merging the measures of several sheets into one row per service-month.
+
+:func:`merge_measures` joins long tables of any origin.  :func:`merge_sheets` gives the same rows for the
+month sheets of releases, but joins services instead of service-months: a row with twenty years of months is
+shuffled once, as arrays of values, and its months are expanded after the last join.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import presets
+from tidemark.functions.text import to_measure
+from tidemark.operators import sheets as sh
 
 
 def merge_measures(tables: Sequence[DataFrame], keys: Sequence[str] = presets.KEY_COLUMNS) -> DataFrame:
-    """Left-join long tables in order on all keys, a null key equal to a null key.
+    """Left-join tables in order on all keys, a null key equal to a null key.
 
     The first table decides which rows exist; a row matching k rows of a later table becomes k
     rows, so repeated keys multiply.  Unmatched measures are null.  Each join keeps the left
@@ -28,3 +35,44 @@ def merge_measures(tables: Sequence[DataFrame], keys: Sequence[str] = presets.KE
         cond = [F.col(f"`{k}`").eqNullSafe(F.col(f"__r{i}_{k}")) for k in keys]
         merged = merged.join(r, cond, "left").drop(*[f"__r{i}_{k}" for k in keys])
     return merged
+
+
+def month_blocks(headers: DataFrame) -> DataFrame:
+    """Each distinct month list of ``headers`` cut into blocks of months that always occur together.
+
+    Two sheets that share one month of a block share all of it, so rows can be matched by block and their
+    values by position.  Sheets that all have the same months have a single block.  A month that a header
+    repeats is a block of its own, once for each of its columns.
+    """
+    lists = headers.select("month_list", "months").dropDuplicates(["month_list"])
+    columns = lists.select("month_list", F.posexplode("months").alias("pos", "m")).select("month_list", "pos", "m.month", "m.year")
+    same_month = Window.partitionBy("month", "year")
+    seen = columns.withColumn("lists", F.sort_array(F.collect_set("month_list").over(same_month)))
+    seen = seen.withColumn("repeated", F.count(F.lit(1)).over(same_month) > F.size("lists"))
+    block = F.sha2(F.to_json(F.struct("lists", F.when(F.col("repeated"), F.struct("month", "year")).alias("month"))), 256)
+    blocks = seen.groupBy("month_list", block.alias("block"), F.when(F.col("repeated"), F.col("pos")).alias("column")).agg(
+        F.sort_array(F.collect_list(F.struct("year", "month", "pos"))).alias("columns")
+    )
+    return blocks.groupBy("month_list").agg(F.collect_list(F.struct("block", "columns")).alias("blocks"))
+
+
+def merge_sheets(sheet_rows: DataFrame, sheets: Sequence[str] = presets.SHEETS, keep: Sequence[str] = ()) -> DataFrame:
+    """The long tables of ``sheets`` merged as :func:`merge_measures` does, one measure per sheet.
+
+    ``keep`` adds columns of the first sheet's wide rows, such as ``mode_code``.
+    """
+    headers = sh.header_rows(sheet_rows).withColumn("month_list", F.sha2(F.to_json("months"), 256))
+    blocks = headers.select("file_path", "sheet", "month_list").join(month_blocks(headers), "month_list").drop("month_list")
+    ids = [f"`{c}`" for c in presets.ID_COLUMNS]
+    tables = []
+    for i, sheet in enumerate(sheets):
+        cells = F.col("cells")
+        values = F.transform("columns", lambda c: to_measure(F.get(cells, c["pos"] + sh.ID_CELL_COUNT)))
+        first = [F.col("columns").alias("period"), *keep] if i == 0 else []
+        rows = sh.kept_rows(sheet_rows, [sheet]).join(blocks, ["file_path", "sheet"]).select("*", F.inline("blocks"))
+        tables.append(rows.select(*ids, "block", *first, values.alias(sheet)))
+    merged = merge_measures(tables, [*presets.ID_COLUMNS, "block"])
+    none = F.array().cast("array<double>")
+    filled = merged.select(*keep, *ids, "period", *[F.coalesce(s, none).alias(s) for s in sheets])
+    months = filled.select(*keep, *ids, F.inline(F.arrays_zip("period", *sheets)))
+    return months.select(*keep, *ids, "period.month", "period.year", *sheets)

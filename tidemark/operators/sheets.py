@@ -79,6 +79,13 @@ def header_rows(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def last_period(sheet_rows: DataFrame) -> int:
+    """The latest month column of all headers, as ``year * 12 + month - 1``; 0 without any."""
+    months = header_rows(sheet_rows).select(F.inline("months"))
+    period = F.col("year").try_cast("int") * 12 + F.col("month").try_cast("int") - 1
+    return months.agg(F.max(period)).first()[0] or 0
+
+
 def data_rows(sheet_rows: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
     """Data rows (row_idx > 0), optionally of some sheets only; the filter reaches the scan."""
     rows = sheet_rows.where(F.col("row_idx") > 0)
@@ -126,15 +133,14 @@ def spread(rows: DataFrame, keys: Sequence[str] = ("file_path", "sheet", "row_id
     return rows.repartition(tasks, *keys)
 
 
-def service_rows(
+def kept_rows(
     sheet_rows: DataFrame,
     sheets: Sequence[str],
     mode_labels: Mapping[str, str] = presets.MODE_LABELS,
     tos_labels: Mapping[str, str] = presets.TOS_LABELS,
 ) -> DataFrame:
-    """Kept rows of the given sheets, wide: position, cleaned identifiers, cells and month list."""
-    kept = spread(data_rows(sheet_rows, sheets).where(is_kept()))
-    return with_headers(kept, sheet_rows).select(
+    """Kept rows of the given sheets, wide: position, cleaned identifiers, raw codes and cells."""
+    return spread(data_rows(sheet_rows, sheets).where(is_kept())).select(
         "file_path",
         "sheet",
         "row_idx",
@@ -142,17 +148,23 @@ def service_rows(
         cell(MODE_POS).alias("mode_code"),
         cell(TOS_POS).alias("tos_code"),
         "cells",
-        "months",
     )
 
 
-def unpivot_months(wide: DataFrame, value_name: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Wide service rows -> one row per month column of the row's header, empty cells kept.
+def service_rows(
+    sheet_rows: DataFrame,
+    sheets: Sequence[str],
+    mode_labels: Mapping[str, str] = presets.MODE_LABELS,
+    tos_labels: Mapping[str, str] = presets.TOS_LABELS,
+) -> DataFrame:
+    """Kept rows with the month list of their file's header."""
+    return with_headers(kept_rows(sheet_rows, sheets, mode_labels, tos_labels), sheet_rows).drop("header")
 
-    Rows out = rows in x months.  A cell cut from the end of a short row reads as null.
-    """
+
+def month_values(value_name: str = "value") -> Column:
+    """The row's values as ``array<struct(month, year, value)>``, one for each month of its header."""
     cells = F.col("cells")
-    entries = F.transform(
+    return F.transform(
         F.col("months"),
         lambda m, i: F.struct(
             m["month"].alias("month"),
@@ -160,7 +172,14 @@ def unpivot_months(wide: DataFrame, value_name: str = "value", keep: Sequence[st
             to_measure(F.get(cells, i + ID_CELL_COUNT)).alias(value_name),
         ),
     )
-    return wide.select(*keep, *presets.ID_COLUMNS, F.inline(entries))
+
+
+def unpivot_months(wide: DataFrame, value_name: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """Wide service rows -> one row per month column of the row's header, empty cells kept.
+
+    Rows out = rows in x months.  A cell cut from the end of a short row reads as null.
+    """
+    return wide.select(*keep, *presets.ID_COLUMNS, F.inline(month_values(value_name)))
 
 
 def long_rows(sheet_rows: DataFrame, sheets: Sequence[str] = presets.SHEETS) -> DataFrame:
@@ -215,28 +234,20 @@ def footer_totals(sheet_rows: DataFrame) -> DataFrame:
     for i in range(TOS_POS):
         no_ids = no_ids & cell(i).isNull()
     footers = data_rows(sheet_rows).where(no_ids & cell(TOS_POS).isNotNull())
-    cells = F.col("cells")
-    entries = F.transform(
-        F.col("months"),
-        lambda m, i: F.struct(
-            m["month"].alias("month"),
-            m["year"].alias("year"),
-            to_measure(F.get(cells, i + ID_CELL_COUNT)).alias("value"),
-        ),
-    )
     return with_headers(footers, sheet_rows).select(
-        "file_path", "sheet", ustrip(cell(TOS_POS)).alias("label"), F.inline(entries)
+        "file_path", "sheet", ustrip(cell(TOS_POS)).alias("label"), F.inline(month_values())
     )
 
 
 def duplicate_service_rows(sheet_rows: DataFrame) -> DataFrame:
     """Data rows identical in every cell within one file and sheet, one row per group of two or more."""
+    cells = F.sha2(F.to_json("cells"), 256)
     return (
         data_rows(sheet_rows)
-        .groupBy("file_path", "sheet", "cells")
-        .agg(F.min("row_idx").alias("first_row_idx"), F.count(F.lit(1)).alias("copies"))
+        .groupBy("file_path", "sheet", cells.alias("digest"))
+        .agg(F.min("row_idx").alias("first_row_idx"), F.count(F.lit(1)).alias("copies"), F.first(cell(NTD_ID_POS)).alias("ntd_id"))
         .where(F.col("copies") > 1)
-        .select("file_path", "sheet", "first_row_idx", "copies", F.get(F.col("cells"), NTD_ID_POS).alias("ntd_id"))
+        .select("file_path", "sheet", "first_row_idx", "copies", "ntd_id")
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import presets
@@ -158,8 +158,10 @@ def star_view(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     return out.select(*FACT_COLUMNS, "agency_name", "status", "reporter_type", "uza_name", "mode", "tos")
 
 
-def register_star_view(spark: SparkSession, fact: DataFrame, dims: Mapping[str, DataFrame], name: str = "star") -> DataFrame:
-    """Expose the navigated star as a temporary view for Spark SQL."""
-    view = star_view(fact, dims)
-    view.createOrReplaceTempView(name)
-    return view
+def star_view_sql(database: str) -> str:
+    """The same navigation over the stored tables of ``database``."""
+    joins, labels = [], []
+    for column, (table, key) in REFERENCES.items():
+        joins.append(f"LEFT JOIN `{database}`.`{table}` ON `{table}`.`{key}` = fact.`{column}`")
+        labels.append(f"`{table}`.`{DIMENSION_LABELS[table]}`")
+    return f"SELECT fact.*, {', '.join(labels)} FROM `{database}`.`{FACT_TABLE}` AS fact {' '.join(joins)}"

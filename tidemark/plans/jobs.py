@@ -27,8 +27,8 @@ def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_measures(rows: DataFrame) -> DataFrame:
-    """The four long tables left-joined in sheet order: one row per UPT service-month."""
-    return merge.merge_measures([sh.transform_sheet(rows, s) for s in presets.SHEETS])
+    """The four sheets left-joined in order: one row per UPT service-month."""
+    return merge.merge_sheets(rows)
 
 
 # Listing pages, fetching and landing.
@@ -92,6 +92,18 @@ def workbook_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.workbook_to_warehouse(spark, workbook_files(spark, data_dir))
 
 
+def listing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest link of every listing, its file taken from the offline copy ``linked_files``, to a stored star."""
+    links = pg.latest_release_per_url(release_pages(spark, data_dir))
+    copies = read_table(spark, data_dir, "linked_files")
+    return ingest.listing_to_warehouse(spark, links, copies.select(pg.absolute_url(F.col("href")).alias("url"), "content"))
+
+
+def sheet_rows_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, "release_files")
+    return ingest.rows_against_sheets(files, sheet_rows(spark, data_dir), new_run_dir(spark, prefix="quarantine"))
+
+
 def incremental_workbook_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the file stream over the landed table until it is caught up; the newest release's facts."""
     query, state = wb_stream.incremental_workbook_ingest(
@@ -250,7 +262,11 @@ peak_vehicles_by_agency_year = _analytic(analytics.peak_vehicles_by_agency_year)
 recovery_vs_baseline_year = _analytic(analytics.recovery_vs_baseline_year)
 seasonal_profile_by_mode = _analytic(analytics.seasonal_profile_by_mode)
 reporting_completeness = _analytic(analytics.reporting_completeness)
-inactive_agencies_reporting = _analytic(analytics.inactive_agencies_reporting)
+
+
+def inactive_agencies_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = sheet_rows(spark, data_dir)
+    return analytics.inactive_agencies_reporting(merged_measures(rows), sh.last_period(rows))
 
 
 # Side files: yearly forms, adjustment factors, recodes, mergers and the master file.
@@ -262,14 +278,21 @@ def _upt_with_codes(rows: DataFrame) -> DataFrame:
 
 def merged_with_codes(rows: DataFrame) -> DataFrame:
     """The merged measures with the UPT row's raw ``mode_code`` and ``tos_code`` carried along."""
-    first = _upt_with_codes(rows)
-    return merge.merge_measures([first] + [sh.transform_sheet(rows, s) for s in presets.SHEETS[1:]])
+    return merge.merge_sheets(rows, keep=["mode_code", "tos_code"])
 
 
 def reduced_reporter_monthly_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.reduced_reporter_monthly_estimates(read_table(spark, data_dir, "reduced_reporters"))
 
 
+def national_totals_with_reduced_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.national_totals(sheet_rows(spark, data_dir), read_table(spark, data_dir, "reduced_reporters"))
+
+
+def annual_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.annual_report_reconciliation(sheet_rows(spark, data_dir), read_table(spark, data_dir, "master_file"))
+
+
 def apply_adjustment_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merged_with_codes(sheet_rows(spark, data_dir)).drop("tos_code")
     return reporting.apply_adjustment_factors(merged, read_table(spark, data_dir, "adjustment_factors"))
@@ -295,9 +318,8 @@ def trip_length_and_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def services_missing_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.services_missing_master(
-        _upt_with_codes(sheet_rows(spark, data_dir)), read_table(spark, data_dir, "master_file")
-    )
+    services = sh.kept_rows(sheet_rows(spark, data_dir), ["UPT"])
+    return reporting.services_missing_master(services, read_table(spark, data_dir, "master_file"))
 
 
 def upt_per_capita_by_uza(spark: SparkSession, data_dir: str) -> DataFrame:

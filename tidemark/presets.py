@@ -22,9 +22,6 @@ ID_COLUMNS = (
     "tos",
 )
 
-# Identifier columns that hold a number and are zero-padded to five digits.
-PADDED_ID_COLUMNS = ("ntd_id", "uace_cd")
-
 # Keys of the long and merged tables: the identifiers plus the period.
 KEY_COLUMNS = ID_COLUMNS + ("month", "year")
 

@@ -34,16 +34,14 @@ def urllib_transport(url: str, timeout: float) -> bytes:
 def _fetcher(transport: Transport, timeout: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            contents, errors, times = [], [], []
             for url in pdf["url"]:
+                content = error = None
                 try:
-                    contents.append(transport(url, timeout))
-                    errors.append(None)
+                    content = transport(url, timeout)
                 except Exception as exc:  # every failure becomes a row, never a failed task
-                    contents.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-                times.append(pd.Timestamp.now(tz="UTC"))
-            yield pd.DataFrame({"url": pdf["url"], "content": contents, "error": errors, "fetched_at": times})
+                    error = f"{type(exc).__name__}: {exc}"
+                # one download at a time, so that a task never holds more
+                yield pd.DataFrame({"url": [url], "content": [content], "error": [error], "fetched_at": [pd.Timestamp.now(tz="UTC")]})
 
     return run
 

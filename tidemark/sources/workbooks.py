@@ -17,6 +17,7 @@ import posixpath
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -72,12 +73,9 @@ class Workbook:
     def __init__(self, content: bytes):
         try:
             self.zip = zipfile.ZipFile(io.BytesIO(content))
-            if self.zip.testzip() is not None:
-                raise Unreadable("corrupt member")
+            self._check_parts()
             book = ET.fromstring(self.zip.read("xl/workbook.xml"))
             rels = ET.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
-        except Unreadable:
-            raise
         except Exception as exc:
             raise Unreadable(str(exc)) from exc
         targets = {}
@@ -91,6 +89,16 @@ class Workbook:
                 self.sheets[el.get("name")] = targets.get(el.get(f"{_REL_NS}id"))
         self._shared: list[str] | None = None
 
+    def _check_parts(self) -> None:
+        """Read every part to its end: damaged bytes and broken XML raise before any row is given out."""
+        for name in self.zip.namelist():
+            with self.zip.open(name) as part:
+                if name.startswith("xl/") and name.endswith(".xml"):
+                    expat.ParserCreate().ParseFile(part)
+                else:
+                    while part.read(1 << 20):
+                        pass
+
     @property
     def shared_strings(self) -> list[str]:
         if self._shared is None:
@@ -215,6 +223,11 @@ def workbook_quarantine(files: DataFrame, sheets: Sequence[str] = presets.SHEETS
     return _spread(files).mapInPandas(_quarantine_batches(list(sheets)), QUARANTINE_SCHEMA)
 
 
+def release_of(path: F.Column) -> F.Column:
+    """The folder right before the file name; empty for a bare file name."""
+    return F.coalesce(F.try_element_at(F.split(path, "/"), F.lit(-2)), F.lit(""))
+
+
 def duplicate_workbooks(files: DataFrame) -> DataFrame:
     """Files whose bytes equal another file's, with the group's smallest path and size.
 

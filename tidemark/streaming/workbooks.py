@@ -30,11 +30,6 @@ from tidemark.sources.tables import read_if_present
 FILES_SCHEMA = "path string, modification_time timestamp, length long, content binary"
 
 
-def release_of(path: F.Column) -> F.Column:
-    """The folder right before the file name; empty for a bare file name."""
-    return F.coalesce(F.try_element_at(F.split(path, "/"), F.lit(-2)), F.lit(""))
-
-
 class WorkbookIngest:
     """State folders and the micro-batch step of the incremental load."""
 
@@ -72,12 +67,12 @@ class WorkbookIngest:
         if seen is not None:
             files = files.join(seen.select("path"), "path", "left_anti")
         problems = wb.workbook_quarantine(files, self.sheets).groupBy("path").agg(
-            F.count(F.lit(1)).alias("problems")
+            F.count_if(F.col("problem") == "missing sheet").alias("problems")
         )
         record = (
             files.select(
                 "path",
-                release_of(F.col("path")).alias("release"),
+                wb.release_of(F.col("path")).alias("release"),
                 F.length("content").cast("long").alias("length"),
                 F.sha2("content", 256).alias("digest"),
             )
@@ -101,7 +96,7 @@ class WorkbookIngest:
             self.rebuild(newest, batch_id)
 
     def rebuild(self, release: str, batch_id: int) -> None:
-        """Load one release's star from the recorded rows; publish only when no file is bad."""
+        """Load one release's star from the recorded rows; publish only when no readable file lacks a sheet."""
         files = self._recorded(self.files_dir).where(F.col("release") == release)
         keep = files.groupBy("length", "digest").agg(F.min("path").alias("file_path")).select("file_path")
         rows = (
