@@ -70,3 +70,18 @@ def test_merging_whole_rows_equals_merging_months(spark):
     assert by_row.columns == by_month.columns
     rows = [sorted(map(repr, x.collect())) for x in (by_row, by_month)]
     assert rows[0] == rows[1] and len(rows[0]) > 20
+
+
+def test_reports_on_codes_footers_and_repeated_rows(spark):
+    f = "f/2024-05/a.xlsx"
+    df = rows(spark, [(f, "UPT", 9, IDS + ["1,204", " 7 "])])  # the first service again, in one sheet only
+    codes = {tuple(r) for r in sh.decode_codes(df).collect()}
+    assert codes == {("MB", "DO", "Bus", "Direct Operations", 2), ("mb", "TX", "Unknown", "Taxi", 1)}
+    totals = sorted((r.sheet, r.label, r.month, r.value) for r in sh.footer_totals(df).where("sheet = 'UPT'").collect())
+    assert totals == [("UPT", "Total", "1", 100.0), ("UPT", "Total", "2", None)]
+    assert [tuple(r) for r in sh.duplicate_service_rows(df).collect()] == [(f, "UPT", 1, 2, "42")]
+    assert sorted((r.ntd_id, r.month, r.sheet, r.copies) for r in sh.key_fanout_report(df).collect()) == [("00042", m, "UPT", 2) for m in "12"]
+    assert {tuple(r) for r in sh.sheet_alignment_check(df).collect()} == {(f, 9, s) for s in ("VRM", "VRH", "VOMS")}
+    wide = sh.wide_sheet(df)
+    assert wide.columns[:3] == ["file_path", "row_idx", "ntd_id"] and wide.columns[-2:] == ["1_2002", "2_2002"]
+    assert wide.where("row_idx = 1").first()["2_2002"] == " 7 "
