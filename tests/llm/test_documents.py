@@ -71,6 +71,18 @@ def test_quality_counts(docs, texts):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == brute_force.counts(texts[r.doc_id])
 
 
+def test_quality_bands_hold_for_texts_of_any_length(spark):
+    dice = random.Random(7)
+    words = ["".join(dice.choices("aeioulnrst", k=dice.randrange(2, 9))) for _ in range(3000)]
+    prose = lambda n: " ".join(words[int(3000 * dice.random() ** 2)] for _ in range(n))
+    usual = [prose(int(60 * 2 ** (i / 40))) for i in range(240)]
+    monotonous = [" ".join(dice.choices(words[100 : 100 + n // 10], k=n)) for n in (250, 500, 1000)]
+    garbled = "".join(chr(dice.randrange(0x1400, 0x1600)) if dice.random() < 0.1 else c for c in prose(300))  # damage made up for the test
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate([*usual, *monotonous, garbled])], "doc_id long, text string, lang string")
+    found = quality_rules.judge_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {240, 241, 242, 243}
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en", "block"), ("a.example.com", "/en/x", "allow"), ("a.example.com", "/en/x", "block")]
     urls = [None, "", "no scheme", "http://EXAMPLE.com/en/1?q", "https://a.example.com/en/x#y", "http://notexample.com/en", "http://b.org", "x://com", "http://example.com/en/1?q"]

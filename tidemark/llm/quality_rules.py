@@ -4,12 +4,17 @@ A vocabulary learned from ordinary text needs few tokens for more of it.  For ea
 take the characters per token, the share of tokens that are mere fragments of a character, and the
 entropy of the tokens.  What is usual differs between languages and scripts, so each of them gets its
 own band for each measure, from the quartiles over all of its documents; a document outside is rejected.
+
+Longer texts use more different tokens, so entropy grows with length, and ever more slowly.  It is taken
+as the distance from the language's curve over length; otherwise its band would be as wide as the
+difference between short and long texts, and hold nearly all of them.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,6 @@ SYMBOLS = arrays.byte_class(*[(ord(c), ord(c)) for c in "#*$%&|<>"])
 SCRIPTS = {"latin": ((0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)), "greek": ((0xCD, 0xCF),), "cyrillic": ((0xD0, 0xD3),), "semitic": ((0xD6, 0xDB),), "indic": ((0xE0, 0xE0),), "east asian": ((0xE3, 0xED),)}
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 FERTILITY = "n_tokens long, chars_per_token double, fragment_share double, token_entropy double, script string"
-MEASURES = ("chars_per_token", "fragment_share", "token_entropy")
 
 
 def repeats(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +117,33 @@ def measure_texts(docs: DataFrame, vocabulary: str, text: str = "text", drop: tu
     return arrays.with_columns(docs, measure, f"{COUNTS}, {FERTILITY}", text, drop)
 
 
-#: Smallest half-width of a band, for groups whose documents are all alike.
-NARROWEST = {"chars_per_token": 0.2, "fragment_share": 0.05, "token_entropy": 1.0}
+#: Smallest half-width of a band, for groups whose documents are all alike.  A rare letter or two are a
+#: fiftieth of a short text's tokens; in wrongly decoded text, fragments are a third.
+NARROWEST = {"chars_per_token": 0.2, "fragment_share": 0.05, "token_entropy": 0.5}
+
+
+def _length() -> F.Column:
+    """The logarithm of a text's number of tokens, from about the middle of usual lengths."""
+    return F.round(F.log2("n_tokens") - 10, 2)
+
+
+def entropy_curves(docs: DataFrame, group: str) -> DataFrame:
+    """For each group ``curve``: the terms of the parabola over ``_length`` that fits the tokens' entropy best."""
+    # sums of decimals are exact, so the order of merging doesn't change a curve
+    x, y = _length().cast("decimal(4,2)"), F.round("token_entropy", 3).cast("decimal(5,3)")
+    powers = [F.lit(1).cast("decimal(1,0)"), x, x * x, x * x * x, x * x * x * x]
+    sums = F.array(*[F.sum(v).cast("double") for v in (*powers, y, x * y, x * x * y)])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            means = np.array(rows.column(1).to_pylist()).reshape(-1, 8)
+            means /= means[:, :1]
+            squares = means[:, np.add.outer(np.arange(3), np.arange(3))]
+            # few documents or equal lengths leave terms open, which are then as small as possible
+            curve = (np.linalg.pinv(squares, rcond=1e-9, hermitian=True) @ means[:, 5:, None])[:, :, 0]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(curve.tolist(), pa.list_(pa.float64()))], [group, "curve"])
+
+    return docs.where("token_entropy is not null").groupBy(group).agg(sums.alias("sums")).mapInArrow(fit, f"`{group}` string, curve array<double>")
 
 
 def judge_documents(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang", min_words: int = 50, max_repeated: float = 0.5, width: float = 4.0, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -123,19 +152,25 @@ def judge_documents(docs: DataFrame, vocabulary: str, text: str = "text", lang:
     The base rules fail texts of fewer than ``min_words`` words, null and empty ones included, and those
     in which more than ``max_repeated`` of the words lie in repeated runs of three.  The others are held
     against the band of their language, or of their script where the language is null: the median and
-    ``width`` times the distance between the quartiles to either side.  Bands come from all documents that
-    pass the base rules.  Repeated rows are judged alike; ``drop`` names columns not needed after.
+    ``width`` times the distance between the quartiles to either side.  Bands, and the curves that entropy
+    is measured from, come from all documents that pass the base rules.  Repeated rows are judged alike; ``drop`` names columns not needed after.
     """
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     measured = measure_texts(docs.withColumn("_lang", F.col(lang).cast("string")), vocabulary, text, drop)
     measured = store(measured.withColumn("base_failed", failed).withColumn("_group", F.coalesce("_lang", "script")).drop("_lang"), "measured")
 
+    # stored, these small tables have a known size and are sent to the documents
+    curves = store(entropy_curves(measured.where("not base_failed"), "_group"), "curves")
+    usual = F.col("curve")[0] + F.col("curve")[1] * _length() + F.col("curve")[2] * _length() * _length()
+    measured = measured.join(curves, "_group", "left").withColumn("_entropy", F.col("token_entropy") - usual)
+    compared = {m: "_entropy" if m == "token_entropy" else m for m in NARROWEST}
+
     # rounded, so that few distinct values are counted and the exact quartiles are the same in every run
-    quartiles = [F.percentile(F.round(m, 3), [0.25, 0.5, 0.75]).alias(f"_{m}") for m in MEASURES]
-    bands = measured.where("not base_failed").groupBy("_group").agg(*quartiles)
+    quartiles = [F.percentile(F.round(column, 3), [0.25, 0.5, 0.75]).alias(f"_{m}") for m, column in compared.items()]
+    bands = store(measured.where("not base_failed").groupBy("_group").agg(*quartiles), "bands")
     inside = F.lit(True)
     for m, least in NARROWEST.items():
         low, middle, high = (F.col(f"_{m}")[i] for i in range(3))
-        inside &= F.abs(F.col(m) - middle) <= F.greatest(F.lit(least), width * (high - low))
+        inside &= F.abs(F.col(compared[m]) - middle) <= F.greatest(F.lit(least), width * (high - low))
     judged = measured.join(bands, "_group", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-    return judged.drop("_group", *[f"_{m}" for m in MEASURES])
+    return judged.drop("_group", "curve", "_entropy", *[f"_{m}" for m in NARROWEST])
