@@ -59,6 +59,17 @@ def test_near_duplicates(docs, texts):
     assert sorted(r.doc_id for r in doubled.collect()) == sorted(d for d, (_, first) in expected.items() if d == first)
 
 
+def test_near_duplicates_are_found_at_any_similarity(spark):
+    dice = random.Random(11)
+    word = lambda: "".join(dice.choices("abcdefgh", k=6))
+    rows = []
+    for i in range(400):
+        words = [word() for _ in range(100)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:76] + [word() for _ in range(24)]))]  # 76 of 124 in common
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1, least=0.6).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_repeated_passages(docs, texts):
     found = repeated_passages.cut_repeats(repeated_passages.find_repeats(docs)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == brute_force.repeated_spans(list(enumerate(texts)))

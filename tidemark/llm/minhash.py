@@ -2,21 +2,23 @@
 
 1. Each text becomes a set of word shingles.  Documents with equal sets are one node from then on, so
    any number of exact copies costs no more than one document.
-2. Two times ``SIDE`` small hashes, each of ``PAIR`` minimum hashes, are combined into ``SIDE`` squared
-   table keys: as many tables as in plain banding from about the square root of the minimum hashes.
+2. Two sides of small hashes, each of one or two minimum hashes, are combined into a table key for every
+   pair across: as many tables as in plain banding from about the square root of the minimum hashes.
 3. Nodes that share a key and whose sketches are roughly alike go into one cluster.  The bound for
-   sketches lies five standard errors below the one for links, so it only keeps unlike texts apart.
+   sketches lies so far below the one for links that it only keeps unlike texts apart.
 4. The full sets of each cluster meet in tasks and are compared exactly.  A cluster too large for one
    task is cut into blocks, and every pair of blocks meets in a task of its own.
 5. The confirmed links' connected components are the groups of near-duplicates.
 
-A pair with a similarity of 0.85 misses all keys once in 4,000 times, and one with 0.9 once in 50,000;
-most of those are still joined through a third document.
+The number of keys and the bound for sketches follow from the similarity asked for.  A pair of just that
+similarity is missed at most three times in 10,000, whether it is 0.6, 0.8 or 0.85, and a more similar one
+less often; most of those are still joined through a third document.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +30,27 @@ from tidemark.llm import arrays
 from tidemark.llm.components import connected_components, label, whole_groups
 from tidemark.llm.stores import store
 
-SIDE, PAIR, SKETCH = 7, 2, 32
-#: Share of equal sketch bytes from which two nodes come into one cluster.
-ROUGHLY_ALIKE = 0.55
+SKETCH = 32
+#: How often a pair of just the similarity asked for may share no key, and how often its sketches may be too unlike.
+NO_KEY, UNLIKE_SKETCH = 2.7e-4, 3e-5
+#: Small hashes on a side up to which each is made of two minimum hashes; beyond, single ones take fewer keys.
+LONGEST_SIDE = 10
 BLOCK_DOCS = 400
-_FACTORS = arrays.mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def tables(least: float) -> tuple[int, int, int]:
+    """For links from a similarity of ``least``: small hashes on each side, minimum hashes in each, and equal sketch bytes needed."""
+    s = min(least, 0.99)
+    for pair in (2, 1):
+        # a pair has no key in common if all small hashes of either side differ
+        side = math.ceil(math.log(NO_KEY / 2) / math.log(1 - s**pair))
+        if side <= LONGEST_SIDE:
+            break
+    alike, below = 0, (1 - s) ** SKETCH
+    while below <= UNLIKE_SKETCH:
+        alike += 1
+        below += math.comb(SKETCH, alike) * s**alike * (1 - s) ** (SKETCH - alike)
+    return side, pair, alike
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -49,41 +67,41 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
     return sets
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """``SKETCH`` minimum hashes for each set; zeros for an empty one."""
+def _signatures(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """``count`` minimum hashes for each set; zeros for an empty one."""
     sizes = np.array([len(s) for s in sets])
-    out = np.zeros((len(sets), SKETCH), np.uint64)
+    out = np.zeros((len(sets), count), np.uint64)
     if sizes.any():
         start = np.cumsum(sizes[sizes > 0]) - sizes[sizes > 0]
         members = np.concatenate(sets)
-        for i, factor in enumerate(_FACTORS):
+        for i, factor in enumerate(arrays.mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)):
             out[sizes > 0, i] = np.minimum.reduceat(members * factor, start)
     return arrays.mix(out)
 
 
-def _describe(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
+def _describe(docs: DataFrame, doc_id: str, text: str, size: int, side: int, pair: int) -> DataFrame:
     """For each document the size and a digest of its set, the small hashes and the sketch."""
 
     def measure(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> dict:
         sets = shingle_sets(data, offsets, size)
-        minima = _signatures(sets)
-        small = minima[:, : 2 * SIDE * PAIR].reshape(len(sets), 2 * SIDE, PAIR)
-        small = arrays.mix(small[:, :, 0] + np.uint64(3) * small[:, :, 1])
-        ends = np.arange(0, 2 * SIDE * len(sets) + 1, 2 * SIDE, dtype=np.int32)
+        minima = _signatures(sets, max(SKETCH, 2 * side * pair))
+        small = minima[:, : 2 * side * pair].reshape(len(sets), 2 * side, pair)
+        small = arrays.mix(small[:, :, 0] + np.uint64(3) * small[:, :, -1])
+        ends = np.arange(0, 2 * side * len(sets) + 1, 2 * side, dtype=np.int32)
         return {
             "n_shingles": np.array([len(s) for s in sets], np.int64),
             "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
             "small": pa.ListArray.from_arrays(ends, small.ravel().view(np.int64)),
-            "sketch": pa.array([row.tobytes() for row in minima.astype(np.uint8)], pa.binary()),
+            "sketch": pa.array([row.tobytes() for row in minima[:, :SKETCH].astype(np.uint8)], pa.binary()),
         }
 
     return arrays.with_columns(docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")), measure, "n_shingles long, digest binary, small array<long>, sketch binary", drop=("text",))
 
 
-def _rough_links(nodes: DataFrame) -> DataFrame:
+def _rough_links(nodes: DataFrame, side: int, alike: int) -> DataFrame:
     """Links between nodes that share a table key and have roughly equal sketches; one for each node and key at most."""
-    keys = F.flatten(F.transform(F.slice("small", 1, SIDE), lambda a, i: F.transform(F.slice("small", SIDE + 1, SIDE), lambda b, j: F.xxhash64(a, b, i, j))))
-    tables = nodes.select(F.explode(keys).alias("key"), "node", "sketch")
+    keys = F.flatten(F.transform(F.slice("small", 1, side), lambda a, i: F.transform(F.slice("small", side + 1, side), lambda b, j: F.xxhash64(a, b, i, j))))
+    keyed = nodes.select(F.explode(keys).alias("key"), "node", "sketch")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
@@ -92,11 +110,11 @@ def _rough_links(nodes: DataFrame) -> DataFrame:
             cuts = np.flatnonzero(np.diff(key, prepend=~key[0], append=~key[-1]))
             start, count = cuts[:-1], np.diff(cuts)
             two = start[count == 2]
-            two = two[(sketch[two] == sketch[two + 1]).mean(1) >= ROUGHLY_ALIKE]
+            two = two[(sketch[two] == sketch[two + 1]).sum(1) >= alike]
             a, b = [node[two]], [node[two + 1]]
             for s, n in zip(start[count > 2], count[count > 2]):
                 own = sketch[s : s + n]
-                first = label(n, lambda x, others: (own[others] == own[x]).mean(1) >= ROUGHLY_ALIKE)
+                first = label(n, lambda x, others: (own[others] == own[x]).sum(1) >= alike)
                 far = np.flatnonzero(first != np.arange(n))
                 a.append(node[s + far])
                 b.append(node[s + first[far]])
@@ -104,7 +122,7 @@ def _rough_links(nodes: DataFrame) -> DataFrame:
             pairs = np.unique(pairs, axis=1) if pairs.size else pairs
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    return tables.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long").distinct()
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long").distinct()
 
 
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, least: float) -> DataFrame:
@@ -175,10 +193,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nothing.  Rows that share an id count as one document, and each has its row in the result; a row
     without an id is linked with nothing and kept.  ``doc_id`` is a whole number.
     """
-    described = store(_describe(docs, doc_id, text, shingle_words), "described")
+    side, pair, alike = tables(least)
+    described = store(_describe(docs, doc_id, text, shingle_words, side, pair), "described")
     nodes = described.where("digest is not null and node is not null").groupBy("digest").agg(F.min(F.struct("node", "small", "sketch")).alias("first"))
     nodes = nodes.select("digest", "first.*")
-    clusters = connected_components(_rough_links(nodes), "clusters")
+    clusters = connected_components(_rough_links(nodes, side, alike), "clusters")
     links = _confirmed_links(docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")), clusters, shingle_words, least)
     copies = described.join(nodes.select("digest", F.col("node").alias("first")), "digest").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.union(copies), "groups")
