@@ -70,6 +70,22 @@ def test_near_duplicates_are_found_at_any_similarity(spark):
     assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
 
 
+def test_many_near_copies_meet_without_pairing_all_blocks(spark, monkeypatch):
+    dice = random.Random(13)
+    word = lambda: "".join(dice.choices("abcdefgh", k=5))
+    base = [word() for _ in range(150)]
+    change = lambda words, n: [word() if i in at else w for at in [set(dice.sample(range(150), n))] for i, w in enumerate(words)]
+    texts = [" ".join(change(base, 2)) for _ in range(300)]
+    apart = change(base, 11)  # roughly alike, but only similar enough to one another
+    texts += [" ".join(change(apart, 1)) for _ in range(12)]
+    monkeypatch.setattr(minhash, "BLOCK_DOCS", 20)
+    sent, compare = [], minhash._links_in_units
+    monkeypatch.setattr(minhash, "_links_in_units", lambda texts, *a: sent.append(texts.selectExpr("sum(size(units))").first()[0]) or compare(texts, *a))
+    found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=3, least=0.85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force.near_duplicates(enumerate(texts))
+    assert sum(sent) < 4 * len(texts)
+
+
 def test_repeated_passages(docs, texts):
     found = repeated_passages.cut_repeats(repeated_passages.find_repeats(docs)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == brute_force.repeated_spans(list(enumerate(texts)))

@@ -7,7 +7,8 @@
 3. Nodes that share a key and whose sketches are roughly alike go into one cluster.  The bound for
    sketches lies so far below the one for links that it only keeps unlike texts apart.
 4. The full sets of each cluster meet in tasks and are compared exactly.  A cluster too large for one
-   task is cut into blocks, and every pair of blocks meets in a task of its own.
+   task is cut into blocks, and each block first meets a few seeds.  That joins most near copies; only
+   the members still outside the cluster's main group then meet all others, block by block.
 5. The confirmed links' connected components are the groups of near-duplicates.
 
 The number of keys and the bound for sketches follow from the similarity asked for.  A pair of just that
@@ -36,6 +37,8 @@ NO_KEY, UNLIKE_SKETCH = 2.7e-4, 3e-5
 #: Small hashes on a side up to which each is made of two minimum hashes; beyond, single ones take fewer keys.
 LONGEST_SIDE = 10
 BLOCK_DOCS = 400
+#: One in so many members of a cluster's first block is a seed.
+SEED_SHARE = 4
 
 
 def tables(least: float) -> tuple[int, int, int]:
@@ -126,18 +129,44 @@ def _rough_links(nodes: DataFrame, side: int, alike: int) -> DataFrame:
 
 
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, least: float) -> DataFrame:
-    """Links within clusters whose full sets have a Jaccard similarity of at least ``least``.
+    """Links that join all members of a cluster whose full sets have a Jaccard similarity of at least ``least``.
 
-    ``docs`` has ``node`` and ``text``.  Members are dealt into blocks by hash; a cluster of one block is
-    one task's work, and of several blocks each pair is.
+    ``docs`` has ``node`` and ``text``.  Members are dealt into blocks by hash.  Two members of the main
+    group needn't meet, since they are joined already; every other pair meets.
     """
-    count = clusters.groupBy("component").agg(F.ceil(F.count("node") / BLOCK_DOCS).cast("int").alias("blocks"))
+    # few clusters have several blocks, so this table is small and is sent to the members
+    large = store(clusters.groupBy("component").agg(F.ceil(F.count("node") / BLOCK_DOCS).cast("int").alias("blocks")).where("blocks > 1"), "large")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != own) | (F.col("blocks") == 1))
-    units = F.transform(others, lambda i: F.xxhash64("component", F.least(i, own), F.greatest(i, own)))
-    placed = store(clusters.join(count, "component").select("node", units.alias("units")), "placed")
-    # texts are shuffled at any size: a plan that changes with it would hide what a larger corpus costs
-    rows = docs.join(placed.hint("merge"), "node").select(F.explode("units").alias("unit"), "node", "text")
+    dealt = clusters.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", own)
+    seed = (F.col("block") == 0) & (F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SEED_SHARE)) == 0)
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    units = F.transform(F.when(seed, every).otherwise(F.array("block")), lambda i: F.xxhash64("component", i))
+    dealt = store(dealt.withColumn("units", units), "placed")
+    # all texts are shuffled once, at any size: a plan that changes with it would hide what a larger corpus costs
+    texts = store(docs.join(dealt.select("node", "units", "blocks").hint("merge"), "node"), "texts")
+    links = _links_in_units(texts, size, least)
+    if large.isEmpty():
+        return links
+
+    links = store(links, "links")
+    members = dealt.where("blocks > 1").drop("units")
+    joined = connected_components(links.join(members.select(F.col("node").alias("a")), "a", "left_semi"), "joined")
+    members = store(members.join(joined.withColumnRenamed("component", "group"), "node", "left").withColumn("group", F.coalesce("group", "node")), "members")
+    groups = members.groupBy("component", "group").agg(F.count("node").alias("n"))
+    main = groups.groupBy("component").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"))
+    main = main.select("component", F.col("main.group").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK_DOCS).cast("int").alias("parts"))
+    left = members.join(store(main.where("parts > 0"), "main"), "component")
+    part = F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts")).cast("int")
+    # each part of the outside members meets each block of all members
+    units = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.xxhash64("component", j, "block"))
+    outside = F.when(F.col("group") != F.col("main"), F.transform(every, lambda i: F.xxhash64("component", part, i))).otherwise(F.array().cast("array<long>"))
+    placed = store(left.select("node", F.array_union(units, outside).alias("units")), "placed")
+    return links.union(_links_in_units(texts.where("blocks > 1").drop("units").join(placed, "node"), size, least))
+
+
+def _links_in_units(texts: DataFrame, size: int, least: float) -> DataFrame:
+    """Links between the nodes that have one of their ``units`` in common, each unit one task's work."""
+    rows = texts.select(F.explode("units").alias("unit"), "node", "text")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "unit"):
