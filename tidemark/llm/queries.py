@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, html_text, languages, minhash, mixing, quality_model, quality_rules, samples, toxicity, url_rules
+from tidemark.llm import decontaminate, html_text, languages, minhash, mixing, quality_model, quality_rules, samples, simhash, toxicity, url_rules, vector_codes
 from tidemark.llm import repeated_passages as repeated_passages_in
 from tidemark.llm.stores import store
 from tidemark.sources.tables import read_table
@@ -110,3 +110,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     return html_text.main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints over three-word shingles differ in at most three bits."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight bytes, and how far that is from the original."""
+    return vector_codes.compress(read_table(spark, data_dir, "embeddings"))
