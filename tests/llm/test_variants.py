@@ -92,3 +92,4 @@ def test_join_with_a_key_that_most_rows_have(spark):
     lookup = rows.groupBy("key").count().withColumnRenamed("count", "n").where("key != 3")
     found = skew.join_once_per_key(rows, lookup, "key", "n").collect()
     assert len(found) == 2999 and all(r.n == (2000 if r.key == 1 else 1) for r in found)
+    assert [r.row for r in skew.leave_out_keys(rows, lookup, "key", "n").collect()] == [3]

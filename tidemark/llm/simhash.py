@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
 from tidemark.llm.components import connected_components, label, whole_groups
-from tidemark.llm.skew import join_once_per_key
+from tidemark.llm.skew import join_once_per_key, leave_out_keys
 from tidemark.llm.stores import store
 
 BITS, PARTS = 64, 3
@@ -209,13 +209,17 @@ def split_groups(rows: DataFrame, most: int) -> DataFrame:
 
 
 def links_in_groups(rows: DataFrame, most: int) -> DataFrame:
-    """Links that join all fingerprints of a group that differ in ``most`` bits at most, directly or through others."""
+    """Links that join all fingerprints of a group that differ in ``most`` bits at most, directly or through others.
+
+    Groups in which nobody searches are passed over: each of their pairs meets in another part.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
             key, node, values = (table[c].to_numpy() for c in ("key", "node", "fingerprint"))
             cuts = np.flatnonzero(np.diff(key, prepend=~key[0], append=~key[-1]))
-            start, count = cuts[:-1], np.diff(cuts)
+            sought = np.logical_or.reduceat(table["searching"].to_numpy(), cuts[:-1])
+            start, count = cuts[:-1][sought], np.diff(cuts)[sought]
             two = start[count == 2]
             two = two[np.bitwise_count((values[two] ^ values[two + 1]).view(np.uint64)) <= most]
             a, b = [node[two]], [node[two + 1]]
@@ -228,7 +232,7 @@ def links_in_groups(rows: DataFrame, most: int) -> DataFrame:
             pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    return rows.select("key", "node", "fingerprint").repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+    return rows.select("key", "node", "fingerprint", "searching").repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
 
 
 def near_fingerprints(nodes: DataFrame, most: int) -> DataFrame:
@@ -236,15 +240,15 @@ def near_fingerprints(nodes: DataFrame, most: int) -> DataFrame:
     rows, links = store(look_up(nodes, most), "looked-up"), None
     while True:
         # with no more open bits than may differ, a group can't be split, nor can it be large
-        large = (F.count(F.lit(1)) > GROUP) & (F.bit_count(F.first("fixed")) < BITS - most)
-        sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.bool_or("searching").alias("sought"), large.alias("large"))
-        sizes = store(sizes.where("rows > 1 and sought").drop("sought"), "sizes")  # where nobody searches nobody need be found
-        grouped = join_once_per_key(rows, sizes, "key", "rows")
-        found = store(links_in_groups(grouped.where("not large"), most), "links")
+        size = F.count(F.lit(1)).alias("rows")
+        groups = rows.groupBy("key").agg(size, F.bool_or("searching").alias("sought"), F.bit_count(F.first("fixed")).alias("fixed"))
+        large = store(groups.where((F.col("rows") > GROUP) & (F.col("fixed") < BITS - most)).select("key", "rows", "sought"), "large")
+        done = large.isEmpty()
+        found = store(links_in_groups(rows if done else leave_out_keys(rows, large, "key", "rows"), most), "links")
         links = found if links is None else links.union(found)
-        if sizes.where("large").isEmpty():
+        if done:
             return links
-        rows = store(split_groups(grouped.where("large"), most), "split")
+        rows = store(split_groups(join_once_per_key(rows, large, "key", "rows").where("sought"), most), "split")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, most: int = 3) -> DataFrame:
