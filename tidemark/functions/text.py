@@ -63,9 +63,13 @@ def is_number(c: Column | str) -> Column:
 
 
 def to_measure(c: Column | str) -> Column:
-    """Trimmed cell text as a double; blanks, markers and other text give null."""
+    """Trimmed cell text as a double; blanks, markers and other text give null.
+
+    Nearly all cells are plain numbers, so only the others are trimmed.
+    """
+    c = F.col(c) if isinstance(c, str) else c
     t = ustrip(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    return F.when(c.rlike(NUMBER_PATTERN), c.cast("double")).when(t.rlike(NUMBER_PATTERN), t.cast("double"))
 
 
 def pad_id(c: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 :func:`merge_measures` joins long tables of any origin.  :func:`merge_sheets` gives the same rows for the
 month sheets of releases, but joins services instead of service-months: a row with twenty years of months is
-shuffled once, as arrays of values, and its months are expanded after the last join.
+shuffled once, with its cells as they are; values are read and months expanded after the last join.
 """
 
 from __future__ import annotations
@@ -64,15 +64,16 @@ def merge_sheets(sheet_rows: DataFrame, sheets: Sequence[str] = presets.SHEETS,
     headers = sh.header_rows(sheet_rows).withColumn("month_list", F.sha2(F.to_json("months"), 256))
     blocks = headers.select("file_path", "sheet", "month_list").join(month_blocks(headers), "month_list").drop("month_list")
     ids = [f"`{c}`" for c in presets.ID_COLUMNS]
-    tables = []
-    for i, sheet in enumerate(sheets):
-        cells = F.col("cells")
-        values = F.transform("columns", lambda c: to_measure(F.get(cells, c["pos"] + sh.ID_CELL_COUNT)))
-        first = [F.col("columns").alias("period"), *keep] if i == 0 else []
-        rows = sh.kept_rows(sheet_rows, [sheet]).join(blocks, ["file_path", "sheet"]).select("*", F.inline("blocks"))
-        tables.append(rows.select(*ids, "block", *first, values.alias(sheet)))
-    merged = merge_measures(tables, [*presets.ID_COLUMNS, "block"])
+    merged = None
+    for sheet in sheets:
+        rows = sh.kept_rows(sheet_rows, [sheet], dealt=False).join(blocks, ["file_path", "sheet"]).select("*", F.inline("blocks"))
+        texts = F.transform("columns", lambda c: F.get(F.col("cells"), c["pos"] + sh.ID_CELL_COUNT)).alias(sheet)
+        # nulls are left out of the JSON text, so a null is equal to a null
+        service = F.sha2(F.to_json(F.struct(*ids, "block")), 256).alias("service")
+        first = [F.col("columns").alias("period"), *keep, *ids] if merged is None else []
+        rows = sh.spread(rows.select(service, *first, texts), ["service"])
+        merged = rows if merged is None else merged.join(rows, "service", "left")
     none = F.array().cast("array<double>")
-    filled = merged.select(*keep, *ids, "period", *[F.coalesce(s, none).alias(s) for s in sheets])
-    months = filled.select(*keep, *ids, F.inline(F.arrays_zip("period", *sheets)))
+    values = [F.coalesce(F.transform(s, to_measure), none).alias(s) for s in sheets]
+    months = merged.select(*keep, *ids, "period", *values).select(*keep, *ids, F.inline(F.arrays_zip("period", *sheets)))
     return months.select(*keep, *ids, "period.month", "period.year", *sheets)

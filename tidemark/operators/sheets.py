@@ -138,9 +138,14 @@ def kept_rows(
     sheets: Sequence[str],
     mode_labels: Mapping[str, str] = presets.MODE_LABELS,
     tos_labels: Mapping[str, str] = presets.TOS_LABELS,
+    dealt: bool = True,
 ) -> DataFrame:
-    """Kept rows of the given sheets, wide: position, cleaned identifiers, raw codes and cells."""
-    return spread(data_rows(sheet_rows, sheets).where(is_kept())).select(
+    """Kept rows of the given sheets, wide: position, cleaned identifiers, raw codes and cells.
+
+    They are dealt out evenly first; leave that out where the months aren't expanded, or only after a shuffle.
+    """
+    rows = data_rows(sheet_rows, sheets).where(is_kept())
+    return (spread(rows) if dealt else rows).select(
         "file_path",
         "sheet",
         "row_idx",
@@ -252,14 +257,21 @@ def duplicate_service_rows(sheet_rows: DataFrame) -> DataFrame:
 
 
 def key_fanout_report(sheet_rows: DataFrame, sheets: Sequence[str] = presets.SHEETS) -> DataFrame:
-    """Service-month keys seen more than once in a sheet's long table (null equals null)."""
-    keys = list(presets.KEY_COLUMNS)
+    """Service-month keys seen more than once in a sheet's long table (null equals null).
+
+    Only services that have several rows in a sheet, or a header that names a month twice, are expanded to months.
+    """
+    service = F.sha2(F.to_json(F.struct("sheet", *[f"`{c}`" for c in presets.ID_COLUMNS])), 256)
+    rows = kept_rows(sheet_rows, sheets, dealt=False).withColumn("service", service)
+    several = rows.groupBy("service").agg((F.count(F.lit(1)) > 1).alias("several")).where("several")
+    headers = header_rows(sheet_rows).withColumn("twice", F.size("months") > F.size(F.array_distinct("months"))).drop("header")
+    repeated = rows.join(several, "service", "left").join(headers, ["file_path", "sheet"]).where("several or twice")
     return (
-        long_rows(sheet_rows, sheets)
-        .groupBy("sheet", *keys)
+        unpivot_months(repeated, keep=["sheet"])
+        .groupBy("sheet", *presets.KEY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select(*keys, "sheet", "copies")
+        .select(*presets.KEY_COLUMNS, "sheet", "copies")
     )
 
 

@@ -28,6 +28,10 @@ LABEL_DIMENSIONS = {
 FACT_TABLE = "AgencyModeMonth"
 FACT_KEY = ("ntd_id", "status_id", "reporter_id", "uace_cd", "mode_id", "tos_id", "month", "year")
 FACT_COLUMNS = FACT_KEY + tuple(presets.MEASURES)
+FACT_SCHEMA = (
+    "ntd_id long, status_id int, reporter_id int, uace_cd long, mode_id int, tos_id int, month int, year int, "
+    + ", ".join(f"{m} double" for m in presets.MEASURES)
+)
 PRIMARY_KEYS = {
     "agency": ("ntd_id",),
     "status": ("status_id",),
@@ -64,7 +68,8 @@ def id_as_long(c: str) -> F.Column:
 
 def first_rows(sheet_rows: DataFrame, sheet: str = presets.SHEETS[0]) -> DataFrame:
     """Kept rows of the first sheet that produce at least one merged row, with their identifiers."""
-    return sh.service_rows(sheet_rows, [sheet]).where(F.size("months") > 0).drop("cells", "months")
+    rows = sh.with_headers(sh.kept_rows(sheet_rows, [sheet], dealt=False), sheet_rows)
+    return rows.where(F.size("months") > 0).drop("cells", "header", "months")
 
 
 def dim_agency(rows: DataFrame) -> DataFrame:
@@ -116,6 +121,16 @@ def dimensions(rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def keep_ids(dim: DataFrame, known: DataFrame, id_name: str, label: str) -> DataFrame:
+    """A label dimension in which labels that ``known`` has keep their ids, and new ones get the next free ids in order."""
+    old = known.select(F.col(id_name).alias("__id"), F.col(label).alias("__label"))
+    last = F.coalesce(F.max("__id").over(Window.partitionBy()), F.lit(0))
+    order = Window.orderBy(F.col("__id").isNotNull(), id_name)  # new labels first
+    both = dim.join(old, F.col(label).eqNullSafe(F.col("__label")), "full")
+    numbered = both.withColumn("__last", last).where(F.col(id_name).isNotNull())
+    return numbered.select(F.coalesce("__id", F.col("__last") + F.row_number().over(order)).cast("int").alias(id_name), label)
+
+
 def key_fact(
     merged: DataFrame,
     label_dims: Mapping[str, DataFrame],

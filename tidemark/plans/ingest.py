@@ -21,9 +21,16 @@ from tidemark.sources import workbooks as wb
 from tidemark.sources.tables import new_run_dir, pin
 
 
-def decoded_rows(files: DataFrame, run_dir: str, sheets: Sequence[str] = presets.SHEETS) -> DataFrame:
-    """Sheet rows of the files that are not copies of another file, written once under ``run_dir``."""
-    return pin(wb.scan_workbooks(wb.distinct_workbooks(files), sheets), f"{run_dir}/sheet_rows")
+def decode_once(files: DataFrame, run_dir: str, sheets: Sequence[str] = presets.SHEETS) -> tuple[DataFrame, DataFrame]:
+    """Sheet rows and problems of the files, each distinct content decoded once; both are written under ``run_dir``.
+
+    A problem is reported for every path at which the content landed.
+    """
+    copies = pin(wb.duplicate_workbooks(files).where("path != keep_path").select("path", "keep_path"), f"{run_dir}/copies")
+    found = pin(wb.read_workbooks(files.join(copies, "path", "left_anti"), sheets), f"{run_dir}/decoded")
+    problems = wb.problems_of(found)
+    elsewhere = copies.join(problems.withColumnRenamed("path", "keep_path"), "keep_path").select(problems.columns)
+    return wb.sheet_rows_of(found), pin(problems.union(elsewhere), f"{run_dir}/quarantine")
 
 
 def workbook_to_warehouse(
@@ -39,11 +46,9 @@ def workbook_to_warehouse(
     Unreadable files are reported in ``<run_dir>/quarantine`` and the rest are loaded.  When one of those
     lacks a sheet, the fact rows are still computed and returned, but none of the seven tables is stored.
     """
-    files = files.select("path", "content")
     run_dir = run_dir or new_run_dir(spark, prefix="files")
-    quarantine = pin(wb.workbook_quarantine(files, sheets), f"{run_dir}/quarantine")
+    rows, quarantine = decode_once(files, run_dir, sheets)
     complete = quarantine.where("problem = 'missing sheet'").isEmpty()
-    rows = decoded_rows(files, run_dir, sheets)
     return warehouse.sheets_to_warehouse(
         spark, rows, database=database, root=root, sheets=sheets, publish_tables=complete, run_dir=run_dir
     )

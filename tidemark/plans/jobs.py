@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tidemark import presets
 from tidemark.operators import analytics, checks, distributions, merge, reporting, star, successors
 from tidemark.operators import sheets as sh
-from tidemark.plans import ingest, warehouse
+from tidemark.plans import ingest, releases, warehouse
 from tidemark.sources import fetch
 from tidemark.sources import pages as pg
 from tidemark.sources import workbooks as wb
 from tidemark.sources.tables import new_run_dir, read_table
+from tidemark.streaming import releases as release_stream
 from tidemark.streaming import submissions as subs
 from tidemark.streaming import workbooks as wb_stream
 
@@ -116,6 +117,16 @@ def incremental_workbook_ingest(spark: SparkSession, data_dir: str, state_dir: s
     return state.current_fact()
 
 
+def load_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return releases.load_changed_years(spark, read_table(spark, data_dir, "release_files"), database="tidemark_releases")
+
+
+def release_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every figure of all landed releases, with the runs of releases that show the same value."""
+    state_dir = state_dir or new_run_dir(spark, prefix="release-history")
+    return release_stream.release_history(spark, data_dir, state_dir, file_glob="release_files.parquet").history()
+
+
 # Sheet reading, cleaning and checks.
 
 

@@ -3,7 +3,7 @@
 A workbook is a zip of XML parts.  Each file is decoded by one task with ``zipfile`` and a
 streaming XML parser, so a task holds one sheet row at a time plus the file's shared strings,
 and emits rows in Arrow batches.  A file cannot be split, so parallelism comes from many files:
-the file table is spread over the session's task slots by path before decoding.
+they are packed into tasks by bytes, a large one by itself and small ones together.
 
 Output rows have the layout of ``sheet_rows``: ``file_path, sheet, row_idx, cells`` with row 0
 the header.  Cells are text: strings give their full text, numbers their stored text, booleans
@@ -20,13 +20,15 @@ from xml.etree import ElementTree as ET
 from xml.parsers import expat
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import presets
 
 SHEET_ROW_SCHEMA = "file_path string, sheet string, row_idx long, cells array<string>"
 QUARANTINE_SCHEMA = "path string, problem string, sheet string"
+#: No task gets less than this, so that small files don't make a task each.
+SMALLEST_TASK_BYTES = 1 << 16
 
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _BATCH_ROWS = 4096
@@ -155,45 +157,65 @@ class Workbook:
 
 def _decode_batches(sheets: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: dict[str, list] = {"file_path": [], "sheet": [], "row_idx": [], "cells": []}
-
-        def flush():
-            frame = pd.DataFrame(out)
-            for k in out:
-                out[k] = []
-            return frame
-
+        names = ("file_path", "sheet", "row_idx", "cells", "problem")
+        out: list[tuple] = []
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
                     book = Workbook(content)
                 except Unreadable:
+                    out.append((path, None, None, None, "unreadable"))
                     continue
                 for sheet in sheets:
                     if book.sheets.get(sheet) not in book.zip.namelist():
+                        out.append((path, sheet, None, None, "missing sheet"))
                         continue
                     for row_idx, cells in book.rows(sheet):
-                        out["file_path"].append(path)
-                        out["sheet"].append(sheet)
-                        out["row_idx"].append(row_idx)
-                        out["cells"].append(cells)
-                        if len(out["row_idx"]) >= _BATCH_ROWS:
-                            yield flush()
-        if out["row_idx"]:
-            yield flush()
+                        out.append((path, sheet, row_idx, cells, None))
+                        if len(out) >= _BATCH_ROWS:
+                            yield pd.DataFrame(out, columns=names).astype({"row_idx": "Int64"})
+                            out = []
+        if out:
+            yield pd.DataFrame(out, columns=names).astype({"row_idx": "Int64"})
 
     return run
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Files hashed by path over the session's task slots, so each task decodes a few files."""
-    n = files.sparkSession.sparkContext.defaultParallelism
-    return files.select("path", "content").repartition(n, "path")
+def packed(files: DataFrame) -> DataFrame:
+    """``path`` and ``content`` dealt to tasks so that each gets about as many bytes.
+
+    Files larger than a task's share get a task each; there are never more of them than tasks.  The others are
+    dealt by path.  Sizes come from ``length`` where the table has it, so that contents are read only once.
+    """
+    size = F.col("length") if "length" in files.columns else F.length("content")
+    sizes = files.select("path", F.coalesce(size, F.lit(0)).cast("long").alias("size"))
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    share = max((sizes.agg(F.sum("size")).first()[0] or 0) / (2 * slots), SMALLEST_TASK_BYTES)
+    large = sizes.where(F.col("size") > share).groupBy("path").agg(F.max("size").alias("size"))
+    large = large.select("path", (F.row_number().over(Window.orderBy(F.desc("size"), "path")) - 1).alias("task"))
+    own_task = F.coalesce("task", 2 * slots + F.pmod(F.xxhash64("path"), F.lit(2 * slots))).cast("int")
+    dealt = files.select("path", "content").join(F.broadcast(large), "path", "left")
+    return dealt.repartitionById(4 * slots, own_task).select("path", "content")
+
+
+def read_workbooks(files: DataFrame, sheets: Sequence[str] = presets.SHEETS) -> DataFrame:
+    """Sheet rows and problems of all files in one pass: rows have no ``problem``, problems no ``row_idx``."""
+    return packed(files).mapInPandas(_decode_batches(list(sheets)), f"{SHEET_ROW_SCHEMA}, problem string")
 
 
 def scan_workbooks(files: DataFrame, sheets: Sequence[str] = presets.SHEETS) -> DataFrame:
     """Sheet rows of the named sheets of every file that opens, found by name, not position."""
-    return _spread(files).mapInPandas(_decode_batches(list(sheets)), SHEET_ROW_SCHEMA)
+    return sheet_rows_of(read_workbooks(files, sheets))
+
+
+def sheet_rows_of(found: DataFrame) -> DataFrame:
+    """The sheet rows among what :func:`read_workbooks` found."""
+    return found.where("problem is null").drop("problem")
+
+
+def problems_of(found: DataFrame) -> DataFrame:
+    """The problems among what :func:`read_workbooks` found, as :func:`workbook_quarantine` reports them."""
+    return found.where("problem is not null").select(F.col("file_path").alias("path"), "problem", "sheet")
 
 
 def _quarantine_batches(sheets: Sequence[str]):
@@ -220,7 +242,7 @@ def _quarantine_batches(sheets: Sequence[str]):
 
 def workbook_quarantine(files: DataFrame, sheets: Sequence[str] = presets.SHEETS) -> DataFrame:
     """Files that do not open (``unreadable``) or lack a required sheet (``missing sheet``)."""
-    return _spread(files).mapInPandas(_quarantine_batches(list(sheets)), QUARANTINE_SCHEMA)
+    return packed(files).mapInPandas(_quarantine_batches(list(sheets)), QUARANTINE_SCHEMA)
 
 
 def release_of(path: F.Column) -> F.Column:

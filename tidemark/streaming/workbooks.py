@@ -8,7 +8,8 @@ its checkpoint records the offsets, so a restart resumes where it stopped.  Ever
    sheets, both into folders named by batch id and overwritten, so a replayed batch after a
    failure rewrites exactly its own output,
 3. when the batch brings files of the newest release, rebuilds that release's star from the
-   recorded sheet rows (copies by content set aside) and points ``current`` at it.
+   recorded sheet rows (copies by content set aside) and points ``current`` at it.  Only readable
+   files count: a release of which nothing can be read changes nothing.
 
 A file's release is the folder right before its name (``.../2024-05/file.xlsx`` gives
 ``2024-05``); releases compare as text, which orders ``YYYY-MM`` names by time.
@@ -25,7 +26,7 @@ from tidemark import presets
 from tidemark.operators import star
 from tidemark.plans import warehouse
 from tidemark.sources import workbooks as wb
-from tidemark.sources.tables import read_if_present
+from tidemark.sources.tables import pin, read_if_present
 
 FILES_SCHEMA = "path string, modification_time timestamp, length long, content binary"
 
@@ -62,12 +63,14 @@ class WorkbookIngest:
         return df if df is None or before_batch is None else df.where(F.col("batch_id") < before_batch)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("path", "content").dropDuplicates(["path"])
+        files = batch.dropDuplicates(["path"])
         seen = self._recorded(self.files_dir, batch_id)
         if seen is not None:
             files = files.join(seen.select("path"), "path", "left_anti")
-        problems = wb.workbook_quarantine(files, self.sheets).groupBy("path").agg(
-            F.count_if(F.col("problem") == "missing sheet").alias("problems")
+        found = pin(wb.read_workbooks(files, self.sheets), f"{self.state}/decoded/batch_id={batch_id}")
+        problems = wb.problems_of(found).groupBy("path").agg(
+            F.count_if(F.col("problem") == "missing sheet").alias("bad"),
+            F.bool_or(F.col("problem") == "unreadable").alias("unreadable"),
         )
         record = (
             files.select(
@@ -77,22 +80,17 @@ class WorkbookIngest:
                 F.sha2("content", 256).alias("digest"),
             )
             .join(problems, "path", "left")
-            .select("*", F.coalesce("problems", F.lit(0)).alias("bad"))
-            .drop("problems")
+            .withColumns({"bad": F.coalesce("bad", F.lit(0)), "readable": ~F.coalesce("unreadable", F.lit(False))})
+            .drop("unreadable")
         )
-        batch_files = f"{self.files_dir}/batch_id={batch_id}"
-        record.write.mode("overwrite").parquet(batch_files)
-        new_files = self.spark.read.parquet(batch_files)
-        if new_files.limit(1).count() == 0:
+        new_files = pin(record, f"{self.files_dir}/batch_id={batch_id}")
+        if new_files.isEmpty():
             return
-        rows = wb.scan_workbooks(files, self.sheets).join(
-            new_files.select(F.col("path").alias("file_path"), "release"), "file_path"
-        )
+        rows = wb.sheet_rows_of(found).withColumn("release", wb.release_of(F.col("file_path")))
         rows.write.mode("overwrite").parquet(f"{self.rows_dir}/batch_id={batch_id}")
 
-        recorded = self._recorded(self.files_dir)
-        newest = recorded.agg(F.max("release")).first()[0]
-        if new_files.where(F.col("release") == newest).limit(1).count():
+        newest = self._recorded(self.files_dir).where("readable").agg(F.max("release")).first()[0]
+        if newest is not None and not new_files.where(F.col("readable") & (F.col("release") == newest)).isEmpty():
             self.rebuild(newest, batch_id)
 
     def rebuild(self, release: str, batch_id: int) -> None:
@@ -117,9 +115,11 @@ class WorkbookIngest:
         current.coalesce(1).write.mode("overwrite").parquet(self.current_dir)
 
     def current_fact(self) -> DataFrame:
-        """Fact rows of the newest loaded release."""
-        path = self.spark.read.parquet(self.current_dir).first()["fact_path"]
-        return self.spark.read.parquet(path).select(*star.FACT_COLUMNS)
+        """Fact rows of the newest loaded release; none if no readable file has landed yet."""
+        current = read_if_present(self.spark, self.current_dir)
+        if current is None:
+            return self.spark.createDataFrame([], star.FACT_SCHEMA)
+        return self.spark.read.parquet(current.first()["fact_path"]).select(*star.FACT_COLUMNS)
 
 
 def incremental_workbook_ingest(
