@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark import presets
 from tidemark.operators import analytics, checks, distributions, merge, reporting, star, successors
 from tidemark.operators import sheets as sh
-from tidemark.plans import ingest, releases, warehouse
+from tidemark.plans import adjusted, ingest, releases, warehouse
 from tidemark.sources import fetch
 from tidemark.sources import pages as pg
 from tidemark.sources import workbooks as wb
@@ -400,6 +400,11 @@ def daily_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/counts").select("day", "measure", "rows")
 
 
+def adjusted_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    cells = latest_submitted_values(spark, data_dir)
+    return adjusted.adjusted_release(spark, sheet_rows(spark, data_dir), cells, read_table(spark, data_dir, "adjustment_factors"))
+
+
 def stored_measures(rows: DataFrame, path: str) -> DataFrame:
     """The merged measures keyed by agency number and raw codes, stored partitioned by year."""
     merged = merged_with_codes(rows).select(
