@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 19
+#: Some measures take a row of numbers for each text, so blocks of very short texts end here.
+BLOCK_TEXTS = 512
 #: An odd multiplier for polynomial hashes modulo 2**64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -122,14 +124,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], text: str, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into runs of rows with about ``size`` bytes of text: the rows, their bytes and their offsets."""
+    """Cut batches into runs of rows with about ``size`` bytes of text and few rows: the rows, their bytes and their offsets."""
     for batch in batches:
         if not batch.num_rows:
             continue
         data, offsets = text_bytes(batch.column(batch.schema.get_field_index(text)))
         low = 0
         while low < batch.num_rows:
-            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
+            high = min(max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1), low + BLOCK_TEXTS)
             yield batch.slice(low, high - low), data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
             low = high
 

@@ -16,6 +16,7 @@ import html
 import math
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import boosting
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
+COMMENT = re.compile(r"<!--.*", re.S)
 ATTRIBUTES = re.compile(r"""(?:class|id|role|data-part)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements whose content is never text to read, nor parsed as markup for the first four.
 RAW = {"script", "style", "textarea", "title"}
@@ -57,8 +59,10 @@ INTERRUPTION = math.log(0.1)
 def parse(page: str) -> tuple[list[tuple[str, str, int]], list[list]]:
     """The block elements of a page (tag, attribute words, parent) and its runs of text (element, text, part of it in links)."""
     nodes, runs, stack = [("body", "", -1)], [], [("body", 0)]
+    places: dict[str, list[int]] = defaultdict(list)  # where in the stack elements of each name are open
+    nearest = lambda tags: max((places[t][-1] for t in tags if places[t]), default=0)
     piece: list[str] = []
-    linked = last = 0
+    linked = 0
 
     def flush() -> None:
         nonlocal linked
@@ -68,15 +72,22 @@ def parse(page: str) -> tuple[list[tuple[str, str, int]], list[list]]:
         piece.clear()
         linked = 0
 
+    def leave(place: int) -> None:
+        for tag, _ in stack[place:]:
+            places[tag].pop()
+        del stack[place:]
+
     links, hidden, at = 0, "", 0
+    last_end = page.rfind(">")
     while at <= len(page):
-        found = TOKEN.search(page, at)
+        # behind the last ">" only a comment can still begin, and it hides all that follows
+        found = TOKEN.search(page, at) if at <= last_end else COMMENT.search(page, at)
         start, end = found.span() if found else (len(page), len(page) + 1)
         if not hidden and start > at:
             piece.append(page[at:start])
             linked += (start - at) * (links > 0)
         at = end
-        if not found or not found[2]:
+        if not found or found.re is COMMENT or not found[2]:
             continue
         tag, closing = found[2].lower(), bool(found[1])
         if hidden:
@@ -95,23 +106,19 @@ def parse(page: str) -> tuple[list[tuple[str, str, int]], list[list]]:
         elif tag in VOID or tag in ("html", "body"):
             piece.append(" ")
         elif closing:
-            if any(t == tag for t, _ in stack[1:]):
+            if places[tag]:
                 flush()
-                while stack.pop()[0] != tag:
-                    pass
+                leave(places[tag][-1])
                 links = 0
         else:
             flush()
             links = 0
             ends, until = ENDS.get(tag, ({"p"}, {"table", "td", "th"}))
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in ends:
-                    del stack[i:]
-                    break
-                if stack[i][0] in until:
-                    break
+            if nearest(ends) > nearest(until):
+                leave(nearest(ends))
             words = " ".join(a.strip("\"'") for a in ATTRIBUTES.findall(found[3])).lower() if found[3] else ""
             nodes.append((tag, words, stack[-1][1]))
+            places[tag].append(len(stack))
             stack.append((tag, len(nodes) - 1))
     flush()
     return nodes, runs

@@ -8,8 +8,6 @@ farther away than nearly all texts that the centroid was made from.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,7 +17,6 @@ from pyspark.sql import functions as F
 from tidemark.llm import arrays, samples
 
 BUCKETS, SIZES, CENTROIDS = 4096, (1, 2, 3, 4), 4
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 ALPHABET = arrays.byte_class((0x61, 0x7A), (0x80, 0xFF))
 
@@ -80,7 +77,7 @@ def identify(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
 
     def measure(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> dict:
         known = shared.value
-        letters = np.array([bool(x and LETTER.search(x)) for x in rows.column(rows.schema.get_field_index(text)).to_pylist()])
+        letters = np.array([any(map(str.isalpha, x or "")) for x in rows.column(rows.schema.get_field_index(text)).to_pylist()])
         if not len(known["lang"]):
             letters &= False
             best, score = np.zeros(len(letters), int), np.zeros(len(letters))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
 from tidemark.llm.components import connected_components, label, whole_groups
+from tidemark.llm.names import put_back, set_apart
 from tidemark.llm.stores import store
 
 SKETCH = 32
@@ -239,8 +240,10 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Of several rows with the same id one stays.  Rows without an id all stay.
     """
-    ids = near_duplicates(docs, doc_id, text, shingle_words, least).where("kept").groupBy(doc_id).agg((F.count(F.lit(1)) > 1).alias("_repeated"))
+    docs, names = set_apart(docs)
+    own = names[doc_id]
+    ids = near_duplicates(docs, own, names[text], shingle_words, least).where("kept").groupBy(own).agg((F.count(F.lit(1)) > 1).alias("repeated"))
     ids = store(ids, "kept")
-    kept = docs.join(ids, doc_id).select(*docs.columns, "_repeated")
-    once = kept.where("not _repeated").union(kept.where("_repeated").dropDuplicates([doc_id])).drop("_repeated")
-    return once.union(docs.where(F.col(doc_id).isNull()))
+    kept = docs.join(ids, own).select(*docs.columns, "repeated")
+    once = kept.where("not repeated").union(kept.where("repeated").dropDuplicates([own])).drop("repeated")
+    return put_back(once.union(docs.where(F.col(own).isNull())), names)

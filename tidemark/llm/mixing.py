@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.names import put_back, set_apart
+
 MAX_REPEATS = 3
 BINS = 4096
 
@@ -31,7 +33,7 @@ def share_targets(sizes: Mapping[str | None, int], weights: Sequence[float], rep
     target, left, free = dict.fromkeys(order, 0.0), float(sum(sizes.values())), list(order)
     while free:
         unit = left / sum(weight[s] for s in free)
-        full = [s for s in free if weight[s] * unit >= repeats * sizes[s]]
+        full = {s for s in free if weight[s] * unit >= repeats * sizes[s]}
         if not full:
             return target | {s: weight[s] * unit for s in free}
         for s in full:
@@ -45,8 +47,16 @@ def route(patterns: Mapping[tuple, int], targets: Mapping[str | None, float], re
     """Words to take from each pattern (a tuple of sources) so that the sources reach their targets at least cost.
 
     The first use of a word is free, and each repetition costs one more than the last.  The flow grows
-    along cheapest paths, found with potentials, until no source can be filled further.
+    along cheapest paths, found with potentials, until no source can be filled further.  A source that shares
+    no document with another has only one way to be filled, and isn't part of the network.
     """
+    shared = {s for p in patterns if len(p) > 1 for s in p}
+    alone = {p: min(round(targets[p[0]]), repeats * size) for p, size in patterns.items() if shared.isdisjoint(p)}
+    patterns = {p: size for p, size in patterns.items() if p not in alone}
+    targets = {s: t for s, t in targets.items() if s in shared}
+    if not patterns:
+        return alone
+
     names: list = ["start", "end", *[("pattern", p) for p in patterns], *[("source", s) for s in targets]]
     number = {x: i for i, x in enumerate(names)}
     edges: list[list[int]] = []  # to, capacity left, cost; an edge's reverse stands next to it
@@ -91,7 +101,7 @@ def route(patterns: Mapping[tuple, int], targets: Mapping[str | None, float], re
             edges[e][1] -= amount
             edges[e ^ 1][1] += amount
     # a reversed edge's capacity is the flow that its edge carries
-    return {p: sum(edges[e][1] for e in out[number[("pattern", p)]] if edges[e][0] == 0) for p in patterns}
+    return alone | {p: sum(edges[e][1] for e in out[number[("pattern", p)]] if edges[e][0] == 0) for p in patterns}
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -108,8 +118,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], sources: str = "sourc
     repeated rows are treated alike.  Documents of size 0 take nothing, no document is taken more than
     ``repeats`` times, and an empty table gives an empty result.
     """
-    new = {"source_size", "target", "copies", "taken"}
-    docs = docs.select(*[c for c in docs.columns if c.lower() not in new])
+    docs, names = set_apart(docs)
+    sources, size, order_by = names[sources], names[size], [names[c] for c in order_by]
     member = F.col(sources) if docs.schema[sources].dataType.typeName() == "array" else F.array(sources)
     docs = docs.withColumn("_members", F.sort_array(F.array_distinct(F.when(F.size(member) > 0, member).otherwise(F.array(F.lit(None).cast("string"))))))
     docs = docs.withColumn("_pattern", F.to_json("_members")).withColumn("_bin", F.pmod(F.xxhash64(F.lit(seed), *order_by), F.lit(BINS)))
@@ -129,10 +139,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], sources: str = "sourc
     ]
     plan = docs.sparkSession.createDataFrame(plan, "_pattern string, source_size long, target double, _copies long, _rest long")
 
-    chosen = bins.join(F.broadcast(plan), "_pattern").groupBy("_pattern").applyInPandas(_fill, "_pattern string, _bin long, _again long")
-    found = docs.join(F.broadcast(plan), "_pattern").join(chosen, ["_pattern", "_bin"], "left")
+    chosen = bins.join(plan, "_pattern").groupBy("_pattern").applyInPandas(_fill, "_pattern string, _bin long, _again long")
+    found = docs.join(plan, "_pattern").join(chosen, ["_pattern", "_bin"], "left")
     copies = F.col("_copies") + F.coalesce("_again", F.lit(0))
-    return found.withColumn("copies", copies).withColumn("taken", F.col(size) * copies).select(*[c for c in docs.columns if c[0] != "_"], "source_size", "target", "copies", "taken")
+    found = found.withColumn("copies", copies).withColumn("taken", F.col(size) * copies)
+    return put_back(found, names, ["source_size", "target", "copies", "taken"])
 
 
 def _fill(bins: pd.DataFrame) -> pd.DataFrame:

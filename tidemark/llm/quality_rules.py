@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
+from tidemark.llm.names import put_back, set_apart
 from tidemark.llm.stores import store
 
 #: How byte-level vocabularies split text before merging.
@@ -156,7 +157,8 @@ def judge_documents(docs: DataFrame, vocabulary: str, text: str = "text", lang:
     is measured from, come from all documents that pass the base rules.  Repeated rows are judged alike; ``drop`` names columns not needed after.
     """
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    measured = measure_texts(docs.withColumn("_lang", F.col(lang).cast("string")), vocabulary, text, drop)
+    docs, names = set_apart(docs)
+    measured = measure_texts(docs.withColumn("_lang", F.col(names[lang]).cast("string")), vocabulary, names[text], tuple(names[c] for c in drop))
     measured = store(measured.withColumn("base_failed", failed).withColumn("_group", F.coalesce("_lang", "script")).drop("_lang"), "measured")
 
     # stored, these small tables have a known size and are sent to the documents
@@ -173,4 +175,4 @@ def judge_documents(docs: DataFrame, vocabulary: str, text: str = "text", lang:
         low, middle, high = (F.col(f"_{m}")[i] for i in range(3))
         inside &= F.abs(F.col(compared[m]) - middle) <= F.greatest(F.lit(least), width * (high - low))
     judged = measured.join(bands, "_group", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-    return judged.drop("_group", "curve", "_entropy", *[f"_{m}" for m in NARROWEST])
+    return put_back(judged, names, [c.split()[0] for c in f"{COUNTS}, {FERTILITY}".split(", ")] + ["base_failed", "kept"])

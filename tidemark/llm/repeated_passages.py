@@ -30,12 +30,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
 from tidemark.llm.components import whole_groups
+from tidemark.llm.names import put_back, set_apart
+from tidemark.llm.skew import join_once_per_key, leave_out_keys
 from tidemark.llm.stores import store
 
 PASSAGE_BYTES = 50
 #: What a row of a sort is: to be compared, known to be repeated, known to need its windows compared, or a sign that others have this sample.
 OPEN, REPEATED, UNSURE, SIGN = range(4)
-SORTED = "key long, whole long, node long, version int, start long, windows int, kind int, sides int"
+SORTED = "key long, whole long, node long, version long, start long, windows int, kind int, sides int"
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -151,7 +153,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sort(rows: DataFrame) -> DataFrame:
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(_settle, "node long, version int, start long, windows int, unsure boolean")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(_settle, "node long, version long, start long, windows int, unsure boolean")
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
@@ -173,9 +175,17 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     nothing.  Both columns are null where nothing repeats.  ``doc_id`` is a whole number; columns of the
     same names as the new ones are replaced.
     """
-    docs = docs.drop("starts", "counts", "node", "version")
-    # rows that share an id but not their text are told apart by a piece of its hash
-    docs = docs.withColumn("node", F.col(doc_id).cast("long")).withColumn("version", F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("int"))
+    docs, names = set_apart(docs)
+    docs, text = docs.withColumn("node", F.col(names[doc_id]).cast("long")), names[text]
+    # rows that share an id but not their text are told apart by its hash
+    several = docs.groupBy("node").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 and node is not null")
+    several = store(several, "repeated-ids")
+    if several.isEmpty():
+        docs = docs.withColumn("version", F.lit(0).cast("long"))
+    else:
+        again = join_once_per_key(docs, several, "node", "rows").withColumn("version", F.xxhash64(text))
+        once = leave_out_keys(docs, several, "node", "rows").withColumn("version", F.lit(0).cast("long"))
+        docs = once.unionByName(again.drop("rows"))
     texts = docs.where("node is not null").select("node", "version", F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +204,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     unsure = texts.join(_by_document(found.where("unsure")), ["node", "version"])
     single = store(_sort(unsure.mapInArrow(windows, SORTED)), "windows")
     repeats = _by_document(found.where("not unsure").union(single.where("not unsure")).drop("unsure"))
-    return docs.join(repeats, ["node", "version"], "left").drop("node", "version")
+    return put_back(docs.join(repeats, ["node", "version"], "left"), names, ["starts", "counts"])
 
 
 def cut_repeats(found: DataFrame, text: str = "text", size: int = PASSAGE_BYTES, drop: tuple[str, ...] = ()) -> DataFrame:

@@ -23,11 +23,14 @@ OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END, NOT_MEANT, QUOTED = range(
 WORDS = {
     THREAT: "kill hurt destroy punch stab shoot burn beat töten schlagen verletzen vernichten umbringen tuer frapper détruire brûler matar golpear destruir quemar",
     TARGET: "you your he she they them his her their these those du dich dein ihr euch sie tu toi vous ton votre ils elles tú usted vosotros ellos ellas",
-    NEGATION: "not no never neither nor don't isn't aren't won't nicht kein keine nie niemals ne pas jamais non nunca jamás ni",
+    NEGATION: "not no never neither nor don't doesn't didn't isn't aren't wasn't weren't won't can't couldn't wouldn't shouldn't haven't hasn't nicht kein keine nie niemals ne pas jamais non nunca jamás ni",
     REPORT: "said says called wrote claimed reported quoted sagte sagt nannte schrieb dit écrit appelé dijo dice llamó escribió",
 }
 CLAUSE_ENDS = arrays.byte_class(*[(ord(c), ord(c)) for c in ".,;:!?\n"])
+#: Characters in the word beginnings that are learned.
 LENGTHS = (4, 5, 6, 7, 8)
+#: Takes the place of the apostrophe in n't, which is part of the word; no text has this byte.
+INNER = 0xFF
 
 
 @dataclass
@@ -73,23 +76,30 @@ def grammar(reach: int = 3) -> Transducer:
     return negation.then(report).then(gather)
 
 
-def _beginnings(data: np.ndarray, found: arrays.Words) -> np.ndarray:
-    """The first eight bytes of each word as a number, zeros after its end."""
-    code = np.zeros(len(found.start), np.uint64)
-    padded = np.append(data, np.zeros(8, np.uint8))
-    for k in range(8):
-        code |= np.where(found.start + k < found.end, padded[found.start + k], 0).astype(np.uint64) << np.uint64(56 - 8 * k)
-    return code
-
-
-def _cut(code: np.ndarray, length: int) -> np.ndarray:
-    return code & np.uint64((0xFFFFFFFFFFFFFFFF << (64 - 8 * length)) & 0xFFFFFFFFFFFFFFFF)
+def _beginnings(data: np.ndarray, found: arrays.Words, sums: np.ndarray) -> np.ndarray:
+    """For each word and each of ``LENGTHS`` a hash of that many first characters; a shorter word is a kind of its own."""
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(max(LENGTHS), len(data)))
+    first = np.searchsorted(characters, found.start)
+    out = np.zeros((len(first), len(LENGTHS)), np.uint64)
+    for i, length in enumerate(LENGTHS):
+        end = characters[first + length]
+        out[:, i] = arrays.span_hash(sums, found.start, np.minimum(end, found.end)) + (end > found.end).astype(np.uint64)
+    return out
 
 
 def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, arrays.Words, np.ndarray]:
+    """The text in lower case, its words, and their beginnings."""
     data = arrays.LOWER[data]
-    found = arrays.words(data, offsets, arrays.ALPHANUMERIC)
-    return data, found, _beginnings(data, found)
+    inner = np.flatnonzero((data[1:-1] == ord("'")) & (data[:-2] == ord("n")) & (data[2:] == ord("t"))) + 1
+    data[inner] = INNER
+    sums = arrays.prefix_sums(data)
+    found = arrays.words(data, offsets, arrays.ALPHANUMERIC, sums)
+    return data, found, _beginnings(data, found, sums)
+
+
+def _listed(words: str) -> np.ndarray:
+    """Hashes of the words of a list, with either form of the apostrophe."""
+    return _split(*arrays.text_bytes(pa.array([*words.split(), *words.replace("'", "’").split()], pa.string())))[1].hash
 
 
 def _lexicon(codes: list[np.ndarray], toxic: np.ndarray, least_ratio: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -101,13 +111,13 @@ def _lexicon(codes: list[np.ndarray], toxic: np.ndarray, least_ratio: float) ->
     the likelihood ratio against an even spread must exceed their number.
     """
     share = (toxic.sum() + 1) / (len(toxic) + 2)
-    text, code = np.repeat(np.arange(len(codes)), [len(c) for c in codes]), np.concatenate([*codes, np.zeros(0, np.uint64)])
+    text, code = np.repeat(np.arange(len(codes)), [len(c) for c in codes]), np.concatenate([*codes, np.zeros((0, len(LENGTHS)), np.uint64)])
     lexicon: dict = {}
-    for length in LENGTHS:
-        for shorter, (known, _) in lexicon.items():
-            fresh = ~np.isin(_cut(code, shorter), known)
+    for column, length in enumerate(LENGTHS):
+        if column:
+            fresh = ~np.isin(code[:, column - 1], lexicon[LENGTHS[column - 1]][0])
             text, code = text[fresh], code[fresh]
-        cut = _cut(code, length)
+        cut = code[:, column]
         order = np.lexsort((text, cut))
         cut, own = cut[order], text[order]
         once = np.append(True, (cut[1:] != cut[:-1]) | (own[1:] != own[:-1]))[: len(cut)]  # a text counts once
@@ -130,12 +140,10 @@ def _patterns(data: np.ndarray, offsets: np.ndarray, lexicon: dict, table: Trans
     data, found, code = _split(data, offsets)
     symbol, heavy = np.zeros(len(code), np.int64), np.ones(len(code))
     for kind, listed in WORDS.items():
-        column = pa.array(listed.split(), pa.string())
-        d, o = arrays.text_bytes(column)
-        symbol[np.isin(code, _split(d, o)[2])] = kind
+        symbol[np.isin(found.hash, _listed(listed))] = kind
     for length, (known, weight) in lexicon.items():
         if len(known):
-            cut = _cut(code, length)
+            cut = code[:, LENGTHS.index(length)]
             at = np.minimum(np.searchsorted(known, cut), len(known) - 1)
             hit = known[at] == cut
             symbol[hit], heavy[hit] = INSULT, weight[at[hit]]
@@ -168,7 +176,8 @@ def learn(docs: DataFrame, label: str, text: str = "text", doc_id: str = "doc_id
     codes: list[np.ndarray] = []
     for _, data, offsets in samples.to_blocks(sample):
         _, found, code = _split(data, offsets)
-        codes += [np.unique(c) for c in np.split(code, found.first[1:-1])]
+        # the longest beginning decides the others
+        codes += [c[np.unique(c[:, -1], return_index=True)[1]] for c in np.split(code, found.first[1:-1])]
     lexicon = _lexicon(codes, toxic, least_ratio)
     table = grammar()
     x = np.concatenate([_patterns(data, offsets, lexicon, table) for _, data, offsets in samples.to_blocks(sample)] or [np.zeros((0, 33))])
