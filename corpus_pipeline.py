@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, minhash, mixing, quality_rules, queries, repeated_passages
+from tidemark.llm.names import put_back, set_apart
 from tidemark.llm.stores import store
 from tidemark.sources.tables import read_table
 
@@ -15,7 +16,9 @@ PASSAGE_BYTES = 100
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return quality_rules.judge_documents(docs, queries.vocabulary_file()).where("kept").select(*docs.columns)
+    docs, names = set_apart(docs)
+    judged = quality_rules.judge_documents(docs, queries.vocabulary_file(), names["text"], names["lang"])
+    return put_back(judged.where("kept"), names)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,23 +26,32 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     return minhash.drop_near_duplicates(docs)
 
 
+def _with_new_texts(found: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The documents under their own names, with ``n_chars`` counted again."""
+    return put_back(found.withColumn(names["n_chars"], F.length(names["text"]).cast("long")), names)
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out passages that an earlier document has too, and documents with nothing else in them."""
-    found = repeated_passages.cut_repeats(repeated_passages.find_repeats(docs, size=PASSAGE_BYTES), size=PASSAGE_BYTES)
-    left = found.where("n_removed = 0 or trim(text) != ''")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    docs, names = set_apart(docs)
+    text = names["text"]
+    found = repeated_passages.cut_repeats(repeated_passages.find_repeats(docs, names["doc_id"], text, PASSAGE_BYTES), text, PASSAGE_BYTES)
+    return _with_new_texts(found.where((F.col("n_removed") == 0) | (F.trim(text) != "")), names)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out what documents share with benchmark items, and documents that are mostly that."""
-    found = decontaminate.find_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return decontaminate.remove_matches(found).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    docs, names = set_apart(docs)
+    found = decontaminate.find_matches(docs, read_table(spark, data_dir, "benchmark"), names["text"])
+    return _with_new_texts(decontaminate.remove_matches(found, names["text"]), names)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of the mix, each with ``copies``, how often it is used."""
-    sized = docs.withColumn("size", mixing.word_count())
-    return mixing.mix_sources(sized, queries.SOURCE_WEIGHTS).where("copies > 0")
+    docs, names = set_apart(docs)
+    sized = docs.withColumn("size", mixing.word_count(names["text"]))
+    mixed = mixing.mix_sources(sized, queries.SOURCE_WEIGHTS, names["source"], order_by=[names["doc_id"]])
+    return put_back(mixed.where("copies > 0"), names, ["size", "source_size", "target", "copies", "taken"])
 
 
 STAGES = [
