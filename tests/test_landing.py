@@ -1,5 +1,8 @@
 """From listing pages to stored files and tables, without a network."""
 
+import time
+import urllib.error
+
 import pytest
 from conftest import HEADER
 from test_stored_star import BUS, MONTHS
@@ -72,3 +75,40 @@ def test_workbook_rows_are_held_against_stored_rows(spark, work_dir):
     found = ingest.rows_against_sheets(files, stored, f"{work_dir}/quarantine").collect()
     assert sorted((r.sheet, r.row_idx, r.counterparts, r.matching) for r in found if r.sheet == "UPT") == [("UPT", 1, 3, 1), ("UPT", 2, 3, 2)]
     assert {(r.counterparts, r.matching) for r in found if r.sheet != "UPT"} == {(0, 0)}
+
+
+def test_hosts_are_not_pressed_and_passing_failures_tried_again(spark, work_dir):
+    def transport(url, timeout):
+        with open(f"{work_dir}/{url.split('/')[2]}", "a") as log:
+            log.write(f"{time.monotonic()}\n")
+        with open(f"{work_dir}/{url.split('/')[2]}") as log:
+            asked = len(log.readlines())
+        if "flaky" in url and asked < 3:
+            raise ConnectionResetError("try again")
+        if "missing" in url:
+            raise urllib.error.HTTPError(url, 404, "Not Found", None, None)
+        return b"body"
+
+    urls = [(f"http://{host}/{i}",) for host in ("one", "two", "three") for i in range(4)] + [("http://flaky/1",), ("http://missing/1",)]
+    found = {r.url: r.error for r in fetch.fetch_pages(spark.createDataFrame(urls, "url string"), transport, partitions=2, pause=0.2).collect()}
+    assert {u for u, error in found.items() if error} == {"http://missing/1"} and len(found) == len(urls)
+    times = {host: [float(t) for t in open(f"{work_dir}/{host}")] for host in ("one", "two", "three", "flaky", "missing")}
+    assert len(times["flaky"]) == 3 and len(times["missing"]) == 1
+    assert all(b - a >= 0.2 for asked in times.values() for a, b in zip(asked, asked[1:]))
+
+
+def test_unchanged_files_are_stored_once(spark, work_dir):
+    links = spark.createDataFrame([("u/a",), ("u/b",), ("u/missing",)], "file_url string")
+
+    def added(run, bodies):
+        def transport(url, timeout):
+            return bodies[url]
+
+        landed = fetch.land_changed(links, f"{work_dir}/landed", f"{work_dir}/run-{run}", transport, pause=0)
+        return {(r.url, bytes(r.content)) for r in landed.collect()}
+
+    assert added(1, {"u/a": b"1", "u/b": b"1"}) == {("u/a", b"1"), ("u/b", b"1")}
+    assert added(2, {"u/a": b"1", "u/b": b"2"}) == {("u/b", b"2")}
+    assert added(3, {"u/a": b"1", "u/b": b"1"}) == {("u/b", b"1")}  # changed back
+    assert added(4, {"u/a": b"1", "u/b": b"1"}) == set()
+    assert spark.read.parquet(f"{work_dir}/landed").count() == 4
