@@ -15,7 +15,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.reporting import month_index
+from tidemark.functions.text import ustrip
+from tidemark.operators.reporting import apply_adjustment_factors, month_index, recode
+from tidemark.operators.services import service_months
 from tidemark.sources.tables import new_run_dir, pin
 
 DONE, OPEN, STUCK = "done", "open", "stuck"
@@ -104,6 +106,22 @@ def successor_rollup(merged: DataFrame, successors: DataFrame, finals: DataFrame
     return credited.groupBy("ntd_id", "mode", "tos", "year", "month").agg(F.sum("UPT").alias("upt"))
 
 
+def comparable_history(sheet_rows: DataFrame, factors: DataFrame, finals: DataFrame) -> DataFrame:
+    """Monthly trips of each present-day agency and mode as if today's mergers, counting and codes had always held.
+
+    A merged agency's trips count for its final successor in all months, and retired codes for current ones.
+    ``agencies`` is how many of the original agencies reported the month.  Mergers and codes only move trips
+    between rows.
+    """
+    months = apply_adjustment_factors(service_months(sheet_rows), factors, ["UPT"])
+    moves = finals.where("final_ntd_id is not null").select(F.col("ntd_id").alias("merged"), "final_ntd_id")
+    mode, _ = recode(F.upper(ustrip("mode_code")), F.col("tos_code"))
+    credited = months.join(moves, F.col("ntd_id") == F.col("merged"), "left").withColumns({"original": F.col("ntd_id"), "ntd_id": F.coalesce("final_ntd_id", "ntd_id"), "mode_code": mode})
+    row = ["ntd_id", "mode_code", "year", "month"]
+    by_agency = credited.groupBy(*row, "original").agg(F.sum("UPT").alias("upt"))
+    return by_agency.groupBy(*row).agg(F.sum("upt").alias("upt"), F.count("upt").alias("agencies"))
+
+
 # The same resolution stated as a recursive SQL walk over the raw table, used to test the job.
 FINAL_SUCCESSOR_SQL = """
 WITH RECURSIVE

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import presets
-from tidemark.operators import analytics, checks, distributions, merge, reporting, star, successors
+from tidemark.operators import analytics, checks, distributions, forecast, merge, reporting, star, successors
 from tidemark.operators import sheets as sh
-from tidemark.plans import adjusted, ingest, releases, warehouse
+from tidemark.plans import adjusted, ingest, releases, repair, warehouse
 from tidemark.sources import fetch
 from tidemark.sources import pages as pg
 from tidemark.sources import workbooks as wb
@@ -249,6 +249,10 @@ def sheets_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sheets_to_warehouse(spark, sheet_rows(spark, data_dir))
 
 
+def repair_and_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.repair_and_load_star(spark, sheet_rows(spark, data_dir), database="tidemark_repaired")
+
+
 # Questions asked of the merged measures.
 
 
@@ -324,6 +328,15 @@ def successor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def comparable_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    factors = read_table(spark, data_dir, "adjustment_factors")
+    return successors.comparable_history(sheet_rows(spark, data_dir), factors, final_successor(spark, data_dir))
+
+
+def ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.ridership_forecast(sheet_rows(spark, data_dir))
+
+
 def trip_length_and_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.trip_length_and_unit_costs(read_table(spark, data_dir, "master_file"))
 
