@@ -121,7 +121,9 @@ def test_url_rules(spark):
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, verdict or "allow")
 
 
-def test_mixing(spark):
+@pytest.mark.parametrize("patterns", [50_000, 0])
+def test_mixing(spark, monkeypatch, patterns):
+    monkeypatch.setattr(mixing, "BROADCAST_PATTERNS", patterns)
     assert mixing.share_targets({"a": 10, "b": 100, None: 100}, (5, 2, 1)) == {"a": 30.0, "b": 120.0, None: 60.0}
     taken = mixing.route({("a",): 10, ("a", "b"): 10, ("b",): 10}, {"a": 20, "b": 10})
     assert taken == {("a",): 10, ("a", "b"): 10, ("b",): 10}  # nothing is repeated while fresh text is left

@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.names import put_back, set_apart
+from tidemark.llm.skew import join_once_per_key
 
 MAX_REPEATS = 3
+#: Up to so many patterns the plan is sent to all documents; a longer one is joined by pattern.
+BROADCAST_PATTERNS = 50_000
 BINS = 4096
 
 
@@ -124,8 +127,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], sources: str = "sourc
     docs = docs.withColumn("_members", F.sort_array(F.array_distinct(F.when(F.size(member) > 0, member).otherwise(F.array(F.lit(None).cast("string"))))))
     docs = docs.withColumn("_pattern", F.to_json("_members")).withColumn("_bin", F.pmod(F.xxhash64(F.lit(seed), *order_by), F.lit(BINS)))
 
-    bins = docs.groupBy("_pattern", "_members", "_bin").agg(F.sum(size).alias("_words"))
-    totals = bins.groupBy("_pattern", "_members").agg(F.sum("_words").alias("words")).collect()
+    bins = docs.groupBy("_pattern", "_members", "_bin").agg(F.sum(size).alias("_words"), F.count(F.lit(1)).alias("_docs"))
+    totals = bins.groupBy("_pattern", "_members").agg(F.sum("_words").alias("words"), F.sum("_docs").alias("docs")).collect()
     patterns = {tuple(r._members): int(r.words or 0) for r in totals}
     sizes: dict = {}
     for members, words in patterns.items():
@@ -134,13 +137,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], sources: str = "sourc
     targets = share_targets(sizes, weights, repeats)
     taken = route(patterns, targets, repeats)
     plan = [
-        (r._pattern, sum(sizes[s] for s in r._members), sum(targets[s] for s in r._members), *divmod(taken[tuple(r._members)], max(1, patterns[tuple(r._members)])))
+        (r._pattern, r.docs, sum(sizes[s] for s in r._members), sum(targets[s] for s in r._members), *divmod(taken[tuple(r._members)], max(1, patterns[tuple(r._members)])))
         for r in totals
     ]
-    plan = docs.sparkSession.createDataFrame(plan, "_pattern string, source_size long, target double, _copies long, _rest long")
+    small = len(plan) <= BROADCAST_PATTERNS
+    plan = docs.sparkSession.createDataFrame(plan, "_pattern string, _docs long, source_size long, target double, _copies long, _rest long")
 
-    chosen = bins.join(plan, "_pattern").groupBy("_pattern").applyInPandas(_fill, "_pattern string, _bin long, _again long")
-    found = docs.join(plan, "_pattern").join(chosen, ["_pattern", "_bin"], "left")
+    chosen = bins.drop("_docs").join(F.broadcast(plan) if small else plan, "_pattern").groupBy("_pattern").applyInPandas(_fill, "_pattern string, _bin long, _again long")
+    planned = docs.join(F.broadcast(plan), "_pattern") if small else join_once_per_key(docs, plan, "_pattern", "_docs")
+    found = planned.join(chosen, ["_pattern", "_bin"], "left")
     copies = F.col("_copies") + F.coalesce("_again", F.lit(0))
     found = found.withColumn("copies", copies).withColumn("taken", F.col(size) * copies)
     return put_back(found, names, ["source_size", "target", "copies", "taken"])
