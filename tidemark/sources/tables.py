@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +44,15 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def together(*actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time and return their results in order.
+
+    Each small write or count leaves most of a cluster idle; side by side they fill it.
+    """
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
+        return [done.result() for done in [pool.submit(action) for action in actions]]
+
+
 def pin(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
