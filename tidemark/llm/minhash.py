@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import arrays
 from tidemark.llm.components import connected_components, label, whole_groups
 from tidemark.llm.names import put_back, set_apart
+from tidemark.llm.skew import join_once_per_key
 from tidemark.llm.stores import store
 
 SKETCH = 32
@@ -229,7 +230,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nodes = nodes.select("digest", "first.*")
     clusters = connected_components(_rough_links(nodes, side, alike), "clusters")
     links = _confirmed_links(docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")), clusters, shingle_words, least)
-    copies = described.join(nodes.select("digest", F.col("node").alias("first")), "digest").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    alike = described.where("digest is not null and node is not null").groupBy("digest").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("rows"))
+    copies = join_once_per_key(described.select("node", "digest"), store(alike.where("rows > 1"), "alike"), "digest", "rows")
+    copies = copies.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.union(copies), "groups")
     found = described.join(groups, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     return found.select(F.col("node").alias(doc_id), "n_shingles", "component_id", F.col("node").eqNullSafe(F.col("component_id")).alias("kept"))
