@@ -80,12 +80,27 @@ def test_many_near_copies_meet_without_pairing_all_blocks(spark, monkeypatch):
     texts += [" ".join(change(apart, 1)) for _ in range(12)]
     monkeypatch.setattr(minhash, "BLOCK_DOCS", 20)
     sent, compare = [], minhash._links_in_units
-    monkeypatch.setattr(minhash, "_links_in_units", lambda texts, *a: sent.append(texts.selectExpr("sum(size(units))").first()[0]) or compare(texts, *a))
+    monkeypatch.setattr(minhash, "_links_in_units", lambda rows, *a: sent.append(rows.count() if "text" in rows.columns else 0) or compare(rows, *a))
     found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=3, least=0.85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force.near_duplicates(enumerate(texts))
     assert sum(sent) < 4 * len(texts)
 
 
+def test_a_table_key_of_most_rows_is_dealt_into_blocks(spark, monkeypatch):
+    dice = random.Random(17)
+    word = lambda: "".join(dice.choices("abcdefgh", k=5))
+    base = [word() for _ in range(150)]
+    change = lambda n: " ".join(word() if i in at else w for at in [set(dice.sample(range(150), n))] for i, w in enumerate(base))
+    texts = [change(dice.choice((1, 2, 9))) for _ in range(400)] + [" ".join(word() for _ in range(60)) for _ in range(100)]
+    monkeypatch.setattr(minhash, "KEY_ROWS", 30)
+    largest, compare = [], minhash._links_in_units
+    largest_unit = lambda rows: rows.groupBy("unit").count().selectExpr("max(count)").first()[0] or 0 if "sketch" in rows.columns else 0
+    monkeypatch.setattr(minhash, "_links_in_units", lambda rows, *a: largest.append(largest_unit(rows)) or compare(rows, *a))
+    found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=3, least=0.85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force.near_duplicates(enumerate(texts))
+    assert 0 < max(largest) < 100
+
+
 def test_repeated_passages(docs, texts):
     found = repeated_passages.cut_repeats(repeated_passages.find_repeats(docs)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == brute_force.repeated_spans(list(enumerate(texts)))

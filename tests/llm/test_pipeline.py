@@ -108,6 +108,20 @@ def test_sources_that_share_no_document_are_filled_at_once():
     assert time.time() - start < 5 and all(taken[(s,)] == min(round(targets[s]), 3 * sizes[s]) for s in sizes)
 
 
+def test_many_sources_that_share_documents_are_filled_in_seconds():
+    own = {(f"s{i:05}",): 50 + i % 90 for i in range(10_000)}
+    shared = {(f"s{i:05}", f"s{(7 * i + 1) % 10_000:05}"): 1 + i % 40 for i in range(10_000) if (6 * i + 1) % 10_000}
+    sizes = {s: n for (s,), n in own.items()}
+    for p, n in shared.items():
+        for s in p:
+            sizes[s] += n
+    targets = mixing.share_targets(sizes, (5, 2, 1))
+    start = time.time()
+    taken = mixing.route(own | shared, targets)
+    assert time.time() - start < 20
+    assert all(0 <= taken[p] <= 3 * n for p, n in (own | shared).items()) and sum(taken.values()) <= sum(map(round, targets.values()))
+
+
 def test_the_flow_costs_no_more_than_any_other():
     patterns, targets = {("a",): 2, ("a", "b"): 3, ("b", "c"): 1}, {"a": 6, "b": 4, "c": 2}
     taken = mixing.route(patterns, targets)

@@ -5,7 +5,8 @@
 2. Two sides of small hashes, each of one or two minimum hashes, are combined into a table key for every
    pair across: as many tables as in plain banding from about the square root of the minimum hashes.
 3. Nodes that share a key and whose sketches are roughly alike go into one cluster.  The bound for
-   sketches lies so far below the one for links that it only keeps unlike texts apart.
+   sketches lies so far below the one for links that it only keeps unlike texts apart.  A key that very
+   many nodes share is cut into blocks like the clusters of the next step.
 4. The full sets of each cluster meet in tasks and are compared exactly.  A cluster too large for one
    task is cut into blocks, and each block first meets a few seeds.  That joins most near copies; only
    the members still outside the cluster's main group then meet all others, block by block.
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +40,14 @@ NO_KEY, UNLIKE_SKETCH = 2.7e-4, 3e-5
 #: Small hashes on a side up to which each is made of two minimum hashes; beyond, single ones take fewer keys.
 LONGEST_SIDE = 10
 BLOCK_DOCS = 400
-#: One in so many members of a cluster's first block is a seed.
+#: Rows of one table key, 48 bytes each, that may meet in a task.
+KEY_ROWS = 20_000
+#: One in so many members of a first block is a seed.
 SEED_SHARE = 4
 
+#: Takes a table and where its units start and end; gives for each row the first row of its component in the unit.
+Compare = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+
 
 def tables(least: float) -> tuple[int, int, int]:
     """For links from a similarity of ``least``: small hashes on each side, minimum hashes in each, and equal sketch bytes needed."""
@@ -104,85 +110,100 @@ def _describe(docs: DataFrame, doc_id: str, text: str, size: int, side: int, pai
 
 
 def _rough_links(nodes: DataFrame, side: int, alike: int) -> DataFrame:
-    """Links between nodes that share a table key and have roughly equal sketches; one for each node and key at most."""
+    """Links between nodes that share a table key and have roughly equal sketches; one for each node and key at most.
+
+    All rows of a key meet in one task, unless there are more than ``KEY_ROWS``.  Those are dealt into blocks.
+    """
     keys = F.flatten(F.transform(F.slice("small", 1, side), lambda a, i: F.transform(F.slice("small", side + 1, side), lambda b, j: F.xxhash64(a, b, i, j))))
     keyed = nodes.select(F.explode(keys).alias("key"), "node", "sketch")
+    large = keyed.groupBy("key").agg(F.ceil(F.count("node") / KEY_ROWS).cast("int").alias("blocks")).where("blocks > 1")
+    large = store(large, "large-keys")
+
+    def roughly(table: pa.Table, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+        first = np.arange(len(sketch))
+        two = start[end - start == 2]  # most units have one row or two
+        two = two[(sketch[two] == sketch[two + 1]).sum(1) >= alike]
+        first[two + 1] = two
+        for s, e in zip(start[end - start > 2], end[end - start > 2]):
+            own = sketch[s:e]
+            first[s:e] = s + label(e - s, lambda x, others: (own[others] == own[x]).sum(1) >= alike)
+        return first
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key"):
-            key, node = table["key"].to_numpy(), table["node"].to_numpy()
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
-            cuts = np.flatnonzero(np.diff(key, prepend=~key[0], append=~key[-1]))
-            start, count = cuts[:-1], np.diff(cuts)
-            two = start[count == 2]
-            two = two[(sketch[two] == sketch[two + 1]).sum(1) >= alike]
-            a, b = [node[two]], [node[two + 1]]
-            for s, n in zip(start[count > 2], count[count > 2]):
-                own = sketch[s : s + n]
-                first = label(n, lambda x, others: (own[others] == own[x]).sum(1) >= alike)
-                far = np.flatnonzero(first != np.arange(n))
-                a.append(node[s + far])
-                b.append(node[s + first[far]])
-            pairs = np.stack([np.concatenate(a), np.concatenate(b)])
-            pairs = np.unique(pairs, axis=1) if pairs.size else pairs
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long").distinct()
+    if large.isEmpty():
+        return _links_in_units(keyed.withColumnRenamed("key", "unit"), roughly).distinct()
+    usual = keyed.join(large, "key", "left_anti").withColumnRenamed("key", "unit")
+    dealt = keyed.join(large, "key").withColumnRenamed("key", "component")
+    return _links_in_units(usual, roughly).union(_links_in_blocks(dealt, roughly)).distinct()
 
 
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, least: float) -> DataFrame:
     """Links that join all members of a cluster whose full sets have a Jaccard similarity of at least ``least``.
 
-    ``docs`` has ``node`` and ``text``.  Members are dealt into blocks by hash.  Two members of the main
-    group needn't meet, since they are joined already; every other pair meets.
+    ``docs`` has ``node`` and ``text``.
     """
     # few clusters have several blocks, so this table is small and is sent to the members
     large = store(clusters.groupBy("component").agg(F.ceil(F.count("node") / BLOCK_DOCS).cast("int").alias("blocks")).where("blocks > 1"), "large")
+    dealt = store(clusters.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), "dealt")
+
+    def exactly(table: pa.Table, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        sets = []
+        for _, data, offsets in arrays.blocks(table.select(["text"]).to_batches(), "text"):
+            sets += shingle_sets(data, offsets, size)
+        return np.concatenate([s + _exact(sets[s:e], least) for s, e in zip(start, end)])
+
+    # all texts are shuffled once, at any size: a plan that changes with it would hide what a larger corpus costs
+    return _links_in_blocks(docs.join(dealt.hint("merge"), "node"), exactly)
+
+
+def _links_in_blocks(rows: DataFrame, compare: Compare) -> DataFrame:
+    """Links that join all members of a component that are alike, however many it has.
+
+    ``rows`` has ``component``, the number of ``blocks`` to deal it into, ``node`` and what ``compare`` reads.
+    Members are dealt by hash.  Two members of the main group needn't meet, since they are joined already;
+    every other pair meets.
+    """
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = clusters.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", own)
-    seed = (F.col("block") == 0) & (F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SEED_SHARE)) == 0)
+    seed = (own == 0) & (F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SEED_SHARE)) == 0)
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    units = F.transform(F.when(seed, every).otherwise(F.array("block")), lambda i: F.xxhash64("component", i))
-    dealt = store(dealt.withColumn("units", units), "placed")
-    # all texts are shuffled once, at any size: a plan that changes with it would hide what a larger corpus costs
-    texts = store(docs.join(dealt.select("node", "units", "blocks").hint("merge"), "node"), "texts")
-    links = _links_in_units(texts, size, least)
-    if large.isEmpty():
+    units = F.transform(F.when(seed, every).otherwise(F.array(own)), lambda i: F.xxhash64("component", i))
+    rows = store(rows.withColumn("units", units), "dealt-rows")
+    read = [c for c in rows.columns if c not in ("component", "blocks", "units", "node")]
+    in_units = lambda df: df.select(F.explode("units").alias("unit"), "node", *read)
+    links = _links_in_units(in_units(rows), compare)
+    members = rows.where("blocks > 1").select("component", "blocks", "node")
+    if members.isEmpty():
         return links
 
     links = store(links, "links")
-    members = dealt.where("blocks > 1").drop("units")
     joined = connected_components(links.join(members.select(F.col("node").alias("a")), "a", "left_semi"), "joined")
     members = store(members.join(joined.withColumnRenamed("component", "group"), "node", "left").withColumn("group", F.coalesce("group", "node")), "members")
     groups = members.groupBy("component", "group").agg(F.count("node").alias("n"))
-    main = groups.groupBy("component").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"))
-    main = main.select("component", F.col("main.group").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK_DOCS).cast("int").alias("parts"))
+    main = groups.groupBy("component").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    # as many parts of outside members as needed for parts no larger than blocks
+    block_rows = F.ceil(F.col("n") / F.col("blocks"))
+    main = main.join(members.select("component", "blocks").distinct(), "component")
+    main = main.select("component", F.col("main.group").alias("main"), F.ceil((F.col("n") - F.col("most")) / block_rows).cast("int").alias("parts"))
     left = members.join(store(main.where("parts > 0"), "main"), "component")
     part = F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts")).cast("int")
     # each part of the outside members meets each block of all members
-    units = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.xxhash64("component", j, "block"))
+    units = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.xxhash64("component", j, own))
     outside = F.when(F.col("group") != F.col("main"), F.transform(every, lambda i: F.xxhash64("component", part, i))).otherwise(F.array().cast("array<long>"))
-    placed = store(left.select("node", F.array_union(units, outside).alias("units")), "placed")
-    return links.union(_links_in_units(texts.where("blocks > 1").drop("units").join(placed, "node"), size, least))
+    placed = store(left.select("component", "node", F.array_union(units, outside).alias("units")), "placed")
+    again = rows.where("blocks > 1").drop("units").join(placed, ["component", "node"])
+    return links.union(_links_in_units(in_units(again), compare))
 
 
-def _links_in_units(texts: DataFrame, size: int, least: float) -> DataFrame:
-    """Links between the nodes that have one of their ``units`` in common, each unit one task's work."""
-    rows = texts.select(F.explode("units").alias("unit"), "node", "text")
+def _links_in_units(rows: DataFrame, compare: Compare) -> DataFrame:
+    """Links between the nodes of each ``unit`` that are alike, each unit one task's work."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "unit"):
-            unit, node, sets = table["unit"].to_numpy(), table["node"].to_numpy(), []
-            for _, data, offsets in arrays.blocks(table.select(["text"]).to_batches(), "text"):
-                sets += shingle_sets(data, offsets, size)
+            unit, node = table["unit"].to_numpy(), table["node"].to_numpy()
             cuts = np.flatnonzero(np.diff(unit, prepend=~unit[0], append=~unit[-1]))
-            a, b = [], []
-            for s, e in zip(cuts[:-1], cuts[1:]):
-                first = _exact(sets[s:e], least)
-                far = np.flatnonzero(first != np.arange(e - s))
-                a.append(node[s + far])
-                b.append(node[s + first[far]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+            first = compare(table, cuts[:-1], cuts[1:])
+            far = np.flatnonzero(first != np.arange(len(first)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[far]), pa.array(node[first[far]])], ["a", "b"])
 
     return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(link, "a long, b long")
 
@@ -227,7 +248,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     side, pair, alike = tables(least)
     described = store(_describe(docs, doc_id, text, shingle_words, side, pair), "described")
     nodes = described.where("digest is not null and node is not null").groupBy("digest").agg(F.min(F.struct("node", "small", "sketch")).alias("first"))
-    nodes = nodes.select("digest", "first.*")
+    nodes = store(nodes.select("first.*"), "nodes")
     clusters = connected_components(_rough_links(nodes, side, alike), "clusters")
     links = _confirmed_links(docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")), clusters, shingle_words, least)
     alike = described.where("digest is not null and node is not null").groupBy("digest").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("rows"))

@@ -10,6 +10,7 @@ are chosen in a seeded order until each pattern has given what the flow took fro
 from __future__ import annotations
 
 import heapq
+from collections import deque
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
@@ -50,8 +51,9 @@ def route(patterns: Mapping[tuple, int], targets: Mapping[str | None, float], re
     """Words to take from each pattern (a tuple of sources) so that the sources reach their targets at least cost.
 
     The first use of a word is free, and each repetition costs one more than the last.  The flow grows
-    along cheapest paths, found with potentials, until no source can be filled further.  A source that shares
-    no document with another has only one way to be filled, and isn't part of the network.
+    along cheapest paths, found with potentials, until no source can be filled further.  Paths of equal cost are
+    all filled before the next search, so there are few searches, however many sources there are.  A source that
+    shares no document with another has only one way to be filled, and isn't part of the network.
     """
     shared = {s for p in patterns if len(p) > 1 for s in p}
     alone = {p: min(round(targets[p[0]]), repeats * size) for p, size in patterns.items() if shared.isdisjoint(p)}
@@ -80,7 +82,7 @@ def route(patterns: Mapping[tuple, int], targets: Mapping[str | None, float], re
 
     potential = [0] * len(names)
     while True:
-        cost, via, queue = {0: 0}, {}, [(0, 0)]
+        cost, queue = {0: 0}, [(0, 0)]
         while queue:
             c, x = heapq.heappop(queue)
             if c > cost[x]:
@@ -89,24 +91,54 @@ def route(patterns: Mapping[tuple, int], targets: Mapping[str | None, float], re
                 to, capacity, weight = edges[e]
                 reduced = c + weight + potential[x] - potential[to]
                 if capacity > 0 and reduced < cost.get(to, float("inf")):
-                    cost[to], via[to] = reduced, e
+                    cost[to] = reduced
                     heapq.heappush(queue, (reduced, to))
         if 1 not in cost:
             break
         furthest = max(cost.values())
         potential = [p + cost.get(i, furthest) for i, p in enumerate(potential)]
-        path, x = [], 1
-        while x:
-            path.append(via[x])
-            x = edges[via[x] ^ 1][0]
-        amount = min(edges[e][1] for e in path)
-        for e in path:
-            edges[e][1] -= amount
-            edges[e ^ 1][1] += amount
+        while _fill_cheapest(edges, out, potential):
+            pass
     # a reversed edge's capacity is the flow that its edge carries
     return alone | {p: sum(edges[e][1] for e in out[number[("pattern", p)]] if edges[e][0] == 0) for p in patterns}
 
 
+def _fill_cheapest(edges: list[list[int]], out: list[list[int]], potential: list[int]) -> bool:
+    """Fill all shortest ways from node 0 to node 1 that cost nothing beyond the potentials; tells whether there was one."""
+    level, queue = {0: 0}, deque([0])
+    while queue:
+        x = queue.popleft()
+        for e in out[x]:
+            to, capacity, cost = edges[e]
+            if to not in level and capacity > 0 and cost + potential[x] == potential[to]:
+                level[to] = level[x] + 1
+                queue.append(to)
+    if 1 not in level:
+        return False
+    tried = [0] * len(out)  # edges of each node that lead no further
+    path, x = [], 0
+    while True:
+        if x == 1:
+            amount = min(edges[e][1] for e in path)
+            for e in path:
+                edges[e][1] -= amount
+                edges[e ^ 1][1] += amount
+            path, x = [], 0
+        elif tried[x] < len(out[x]):
+            e = out[x][tried[x]]
+            to, capacity, cost = edges[e]
+            if capacity > 0 and level.get(to) == level[x] + 1 and cost + potential[x] == potential[to]:
+                path.append(e)
+                x = to
+            else:
+                tried[x] += 1
+        elif path:
+            x = edges[path.pop() ^ 1][0]
+            tried[x] += 1
+        else:
+            return True
+
+
 def word_count(text: str = "text") -> F.Column:
     """Words of a text, split at white space; none for null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
