@@ -116,8 +116,6 @@ def _rough_links(nodes: DataFrame, side: int, alike: int) -> DataFrame:
     """
     keys = F.flatten(F.transform(F.slice("small", 1, side), lambda a, i: F.transform(F.slice("small", side + 1, side), lambda b, j: F.xxhash64(a, b, i, j))))
     keyed = nodes.select(F.explode(keys).alias("key"), "node", "sketch")
-    large = keyed.groupBy("key").agg(F.ceil(F.count("node") / KEY_ROWS).cast("int").alias("blocks")).where("blocks > 1")
-    large = store(large, "large-keys")
 
     def roughly(table: pa.Table, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
@@ -130,8 +128,12 @@ def _rough_links(nodes: DataFrame, side: int, alike: int) -> DataFrame:
             first[s:e] = s + label(e - s, lambda x, others: (own[others] == own[x]).sum(1) >= alike)
         return first
 
-    if large.isEmpty():
+    # a key has no more rows than the small hash that it comes from, and those are far fewer to count
+    parts = nodes.select(F.posexplode(F.slice("small", 1, side)).alias("place", "part"))
+    if parts.groupBy("place", "part").count().where(F.col("count") > KEY_ROWS).isEmpty():
         return _links_in_units(keyed.withColumnRenamed("key", "unit"), roughly).distinct()
+    large = keyed.groupBy("key").agg(F.ceil(F.count("node") / KEY_ROWS).cast("int").alias("blocks")).where("blocks > 1")
+    large = store(large, "large-keys")
     usual = keyed.join(large, "key", "left_anti").withColumnRenamed("key", "unit")
     dealt = keyed.join(large, "key").withColumnRenamed("key", "component")
     return _links_in_units(usual, roughly).union(_links_in_blocks(dealt, roughly)).distinct()
@@ -178,13 +180,15 @@ def _links_in_blocks(rows: DataFrame, compare: Compare) -> DataFrame:
     links = store(links, "links")
     joined = connected_components(links.join(members.select(F.col("node").alias("a")), "a", "left_semi"), "joined")
     members = store(members.join(joined.withColumnRenamed("component", "group"), "node", "left").withColumn("group", F.coalesce("group", "node")), "members")
-    groups = members.groupBy("component", "group").agg(F.count("node").alias("n"))
-    main = groups.groupBy("component").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    groups = members.groupBy("component", "group").agg(F.count("node").alias("n"), F.max("blocks").alias("blocks"))
+    main = groups.groupBy("component").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"), F.max("blocks").alias("blocks"))
     # as many parts of outside members as needed for parts no larger than blocks
     block_rows = F.ceil(F.col("n") / F.col("blocks"))
-    main = main.join(members.select("component", "blocks").distinct(), "component")
     main = main.select("component", F.col("main.group").alias("main"), F.ceil((F.col("n") - F.col("most")) / block_rows).cast("int").alias("parts"))
-    left = members.join(store(main.where("parts > 0"), "main"), "component")
+    main = store(main.where("parts > 0"), "main")
+    if main.isEmpty():  # no member is outside
+        return links
+    left = members.join(main, "component")
     part = F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts")).cast("int")
     # each part of the outside members meets each block of all members
     units = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.xxhash64("component", j, own))
