@@ -7,7 +7,7 @@ shuffled once, with its cells as they are; values are read and months expanded a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,13 +56,23 @@ def month_blocks(headers: DataFrame) -> DataFrame:
     return blocks.groupBy("month_list").agg(F.collect_list(F.struct("block", "columns")).alias("blocks"))
 
 
-def merge_sheets(sheet_rows: DataFrame, sheets: Sequence[str] = presets.SHEETS, keep: Sequence[str] = ()) -> DataFrame:
+def merge_sheets(
+    sheet_rows: DataFrame,
+    sheets: Sequence[str] = presets.SHEETS,
+    keep: Sequence[str] = (),
+    before_months: Callable[[DataFrame], DataFrame] = lambda services: services,
+) -> DataFrame:
     """The long tables of ``sheets`` merged as :func:`merge_measures` does, one measure per sheet.
 
-    ``keep`` adds columns of the first sheet's wide rows, such as ``mode_code``.
+    ``keep`` adds columns of the first sheet's wide rows, such as ``mode_code``.  ``before_months`` changes the merged
+    rows while each still holds all its months, in one array for each sheet.  What joins
+    or shuffles by service costs a fraction there, and the months stay where their service is.
     """
     headers = sh.header_rows(sheet_rows).withColumn("month_list", F.sha2(F.to_json("months"), 256))
-    blocks = headers.select("file_path", "sheet", "month_list").join(month_blocks(headers), "month_list").drop("month_list")
+    lists = month_blocks(headers)
+    blocks = headers.select("file_path", "sheet", "month_list").join(lists, "month_list").drop("month_list")
+    # releases share most of their months, so there are few blocks; rows would be several times as large with them
+    periods = lists.select(F.inline("blocks")).dropDuplicates(["block"]).select("block", F.transform("columns", lambda c: F.struct(c["month"].alias("month"), c["year"].alias("year"))).alias("period"))
     ids = [f"`{c}`" for c in presets.ID_COLUMNS]
     merged = None
     for sheet in sheets:
@@ -70,10 +80,12 @@ def merge_sheets(sheet_rows: DataFrame, sheets: Sequence[str] = presets.SHEETS,
         texts = F.transform("columns", lambda c: F.get(F.col("cells"), c["pos"] + sh.ID_CELL_COUNT)).alias(sheet)
         # nulls are left out of the JSON text, so a null is equal to a null
         service = F.sha2(F.to_json(F.struct(*ids, "block")), 256).alias("service")
-        first = [F.col("columns").alias("period"), *keep, *ids] if merged is None else []
+        first = ["block", *keep, *ids] if merged is None else []
         rows = sh.spread(rows.select(service, *first, texts), ["service"])
         merged = rows if merged is None else merged.join(rows, "service", "left")
     none = F.array().cast("array<double>")
     values = [F.coalesce(F.transform(s, to_measure), none).alias(s) for s in sheets]
-    months = merged.select(*keep, *ids, "period", *values).select(*keep, *ids, F.inline(F.arrays_zip("period", *sheets)))
-    return months.select(*keep, *ids, "period.month", "period.year", *sheets)
+    services = before_months(merged.select("block", *keep, *ids, *values))
+    others = [f"`{c}`" for c in services.columns if c not in ("block", *sheets)]
+    months = services.join(F.broadcast(periods), "block").select(*others, F.inline(F.arrays_zip("period", *sheets)))
+    return months.select(*others, "period.month", "period.year", *sheets)

@@ -131,11 +131,10 @@ def keep_ids(dim: DataFrame, known: DataFrame, id_name: str, label: str) -> Data
     return numbered.select(F.coalesce("__id", F.col("__last") + F.row_number().over(order)).cast("int").alias(id_name), label)
 
 
-def key_fact(
-    merged: DataFrame,
-    label_dims: Mapping[str, DataFrame],
-) -> DataFrame:
-    """Replace the four labels of each merged row by their dimension ids; keep every row.
+def with_keys(merged: DataFrame, label_dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace the names and labels of each merged row by the keys of its dimensions; keep every row.
+
+    The rows can be those of services or of single months.
 
     A label dimension holds one row per distinct label.  Adaptive execution measures it at run
     time and broadcasts it when it is under ``spark.sql.autoBroadcastJoinThreshold``, which is
@@ -150,6 +149,7 @@ def key_fact(
         id_name: F.coalesce(F.col(id_name), F.raise_error(F.lit(f"{label} label without a {table} id")))
         for table, (id_name, label) in LABEL_DIMENSIONS.items()
     }
+    names = {*presets.ID_COLUMNS, *checked}
     return fact.select(
         id_as_long("ntd_id").alias("ntd_id"),
         checked["status_id"].cast("int").alias("status_id"),
@@ -157,20 +157,39 @@ def key_fact(
         id_as_long("uace_cd").alias("uace_cd"),
         checked["mode_id"].cast("int").alias("mode_id"),
         checked["tos_id"].cast("int").alias("tos_id"),
+        *[f"`{c}`" for c in fact.columns if c not in names],
+    )
+
+
+def fact_rows(keyed: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """Keyed rows of single months in the columns of the fact table, and their ``labels``."""
+    return keyed.select(
+        *[c for c in FACT_KEY if c not in ("month", "year")],
         F.col("month").cast("int").alias("month"),
         F.col("year").cast("int").alias("year"),
         *[F.col(m).cast("double").alias(m) for m in presets.MEASURES],
+        *labels,
     )
 
 
-def star_view(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Each fact row with the labels of its six dimensions; no match gives null labels."""
-    out = fact
+def key_fact(merged: DataFrame, label_dims: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact table of merged rows: labels as ids, every row kept."""
+    return fact_rows(with_keys(merged, label_dims))
+
+
+def with_labels(keyed: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Keyed rows with the labels of their six dimensions; no match gives null labels."""
+    out = keyed
     for column, (table, key) in REFERENCES.items():
         label = DIMENSION_LABELS[table]
         d = dims[table].select(F.col(key).alias(f"__{column}"), F.col(label).alias(label))
         out = out.join(d, F.col(column) == F.col(f"__{column}"), "left").drop(f"__{column}")
-    return out.select(*FACT_COLUMNS, "agency_name", "status", "reporter_type", "uza_name", "mode", "tos")
+    return out
+
+
+def star_view(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Each fact row with the labels of its six dimensions; no match gives null labels."""
+    return with_labels(fact, dims).select(*FACT_COLUMNS, *DIMENSION_LABELS.values())
 
 
 def star_view_sql(database: str) -> str:
