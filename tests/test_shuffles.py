@@ -4,6 +4,7 @@ import pytest
 from conftest import SHEET_ROW_SCHEMA, sheet
 
 from tidemark import presets
+from tidemark.operators import checks
 from tidemark.plans import jobs
 
 SERVICE = ["7", None, "A", "Active", "Full Reporter", "1", "Town", "MB", "Bus", "DO", "5"]
@@ -22,7 +23,7 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", ["check_foreign_keys", "fact_agency_mode_month", "star_view"])
+@pytest.mark.parametrize("job", ["check_foreign_keys", "fact_agency_mode_month", "star_view", "check_primary_key"])
 def test_no_month_is_shuffled_to_find_its_service_or_labels(spark, data_dir, capsys, job):
     lines = plan(getattr(jobs, job)(spark, data_dir), capsys).splitlines()
     months = next(i for i, line in enumerate(lines) if "Generate inline(arrays_zip" in line)
@@ -30,3 +31,10 @@ def test_no_month_is_shuffled_to_find_its_service_or_labels(spark, data_dir, cap
     above = [line for line in lines[:months] if len(line) - len(line.lstrip(" :+-")) < depth]
     counted = job.startswith("check_")  # checks shuffle counts
     assert not any("Join" in line and "LeftAnti" not in line or "Exchange" in line and not counted for line in above)
+
+
+def test_keys_are_counted_whatever_their_month(spark):
+    rows = [(1, 2024, 1), (1, 2024, 1), (1, 2024, 2), (1, 2024, 13), (1, 2024, 13), (1, 2024, None), (None, 2024, 3), (2, 2024, 14)]
+    table = spark.createDataFrame(rows, "id int, year int, month int")
+    found = checks.check_primary_key({"t": table}, {"t": ("id", "year", "month")}).collect()
+    assert {(r.key_text, r.rows) for r in found} == {("1|2024|1", 2), ("1|2024|13", 2), ("1|2024|null", 1), ("null|2024|3", 1)}
