@@ -33,6 +33,10 @@ def test_no_month_is_shuffled_to_find_its_service_or_labels(spark, data_dir, cap
     assert not any("Join" in line and "LeftAnti" not in line or "Exchange" in line and not counted for line in above)
 
 
+def test_equal_rows_are_found_without_sorting_them(spark, data_dir, capsys):
+    assert "SortAggregate" not in plan(jobs.duplicate_service_rows(spark, data_dir), capsys)
+
+
 def test_keys_are_counted_whatever_their_month(spark):
     rows = [(1, 2024, 1), (1, 2024, 1), (1, 2024, 2), (1, 2024, 13), (1, 2024, 13), (1, 2024, None), (None, 2024, 3), (2, 2024, 14)]
     table = spark.createDataFrame(rows, "id int, year int, month int")
