@@ -23,7 +23,7 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", ["check_foreign_keys", "fact_agency_mode_month", "star_view", "check_primary_key", "rolling_12_month_upt"])
+@pytest.mark.parametrize("job", ["check_foreign_keys", "fact_agency_mode_month", "star_view", "check_primary_key", "rolling_12_month_upt", "calendar_year_totals"])
 def test_no_month_is_shuffled_to_find_its_service_or_labels(spark, data_dir, capsys, job):
     lines = plan(getattr(jobs, job)(spark, data_dir), capsys).splitlines()
     months = next(i for i, line in enumerate(lines) if "Generate inline(arrays_zip" in line)
