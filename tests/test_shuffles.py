@@ -15,6 +15,8 @@ def data_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("tables"))
     rows = [row for name in presets.SHEETS for row in sheet("f", name, ["1/2024"], [SERVICE])]
     spark.createDataFrame(rows, SHEET_ROW_SCHEMA).write.parquet(f"{folder}/sheet_rows.parquet")
+    links = "predecessor_ntd_id long, successor_ntd_id long, first_month int, first_year int"
+    spark.createDataFrame([(7, 8, 1, 2024)], links).write.parquet(f"{folder}/agency_successors.parquet")
     return folder
 
 
@@ -23,12 +25,17 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", ["check_foreign_keys", "fact_agency_mode_month", "star_view", "check_primary_key", "rolling_12_month_upt", "calendar_year_totals"])
-def test_no_month_is_shuffled_to_find_its_service_or_labels(spark, data_dir, capsys, job):
-    lines = plan(getattr(jobs, job)(spark, data_dir), capsys).splitlines()
+def above_months(text):
+    """The lines of a plan that stand above the last expansion of months."""
+    lines = text.splitlines()
     months = next(i for i, line in enumerate(lines) if "Generate inline(arrays_zip" in line)
     depth = len(lines[months]) - len(lines[months].lstrip(" :+-"))
-    above = [line for line in lines[:months] if len(line) - len(line.lstrip(" :+-")) < depth]
+    return [line for line in lines[:months] if len(line) - len(line.lstrip(" :+-")) < depth]
+
+
+@pytest.mark.parametrize("job", ["check_foreign_keys", "fact_agency_mode_month", "star_view", "check_primary_key", "rolling_12_month_upt", "calendar_year_totals"])
+def test_no_month_is_shuffled_to_find_its_service_or_labels(spark, data_dir, capsys, job):
+    above = above_months(plan(getattr(jobs, job)(spark, data_dir), capsys))
     counted = job.startswith("check_")  # checks shuffle counts
     assert not any("Join" in line and "LeftAnti" not in line or "Exchange" in line and not counted for line in above)
 
@@ -42,3 +49,17 @@ def test_keys_are_counted_whatever_their_month(spark):
     table = spark.createDataFrame(rows, "id int, year int, month int")
     found = checks.check_primary_key({"t": table}, {"t": ("id", "year", "month")}).collect()
     assert {(r.key_text, r.rows) for r in found} == {("1|2024|1", 2), ("1|2024|13", 2), ("1|2024|null", 1), ("null|2024|3", 1)}
+
+
+def sorted_joins(spark, data_dir, capsys, job):
+    """The joins of a job that shuffle both sides, if no table is small enough to be broadcast unasked."""
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return [line for line in plan(getattr(jobs, job)(spark, data_dir), capsys).splitlines() if "SortMergeJoin" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
+
+
+def test_a_large_file_does_not_meet_in_one_task(spark, data_dir, capsys):
+    assert not any("file_path" in line for line in sorted_joins(spark, data_dir, capsys, "fact_agency_mode_month"))

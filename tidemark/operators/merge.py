@@ -70,13 +70,15 @@ def merge_sheets(
     """
     headers = sh.header_rows(sheet_rows).withColumn("month_list", F.sha2(F.to_json("months"), 256))
     lists = month_blocks(headers)
-    blocks = headers.select("file_path", "sheet", "month_list").join(lists, "month_list").drop("month_list")
+    files = headers.select("file_path", "sheet", "month_list")
     # releases share most of their months, so there are few blocks; rows would be several times as large with them
     periods = lists.select(F.inline("blocks")).dropDuplicates(["block"]).select("block", F.transform("columns", lambda c: F.struct(c["month"].alias("month"), c["year"].alias("year"))).alias("period"))
     ids = [f"`{c}`" for c in presets.ID_COLUMNS]
     merged = None
     for sheet in sheets:
-        rows = sh.kept_rows(sheet_rows, [sheet], dealt=False).join(blocks, ["file_path", "sheet"]).select("*", F.inline("blocks"))
+        # headers are few beside the rows, which would all be shuffled by file otherwise, a large file into one task
+        rows = sh.kept_rows(sheet_rows, [sheet], dealt=False).join(F.broadcast(files), ["file_path", "sheet"])
+        rows = rows.join(F.broadcast(lists), "month_list").select("*", F.inline("blocks"))
         texts = F.transform("columns", lambda c: F.get(F.col("cells"), c["pos"] + sh.ID_CELL_COUNT)).alias(sheet)
         # nulls are left out of the JSON text, so a null is equal to a null
         service = F.sha2(F.to_json(F.struct(*ids, "block")), 256).alias("service")
