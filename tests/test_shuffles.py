@@ -63,3 +63,7 @@ def sorted_joins(spark, data_dir, capsys, job):
 
 def test_a_large_file_does_not_meet_in_one_task(spark, data_dir, capsys):
     assert not any("file_path" in line for line in sorted_joins(spark, data_dir, capsys, "fact_agency_mode_month"))
+
+
+def test_the_star_view_does_not_gather_rows_by_file(spark, data_dir, capsys):
+    assert not any("file_path" in line for line in sorted_joins(spark, data_dir, capsys, "star_view"))
