@@ -67,3 +67,7 @@ def test_a_large_file_does_not_meet_in_one_task(spark, data_dir, capsys):
 
 def test_the_star_view_does_not_gather_rows_by_file(spark, data_dir, capsys):
     assert not any("file_path" in line for line in sorted_joins(spark, data_dir, capsys, "star_view"))
+
+
+def test_forecasts_read_the_stored_series_only(spark, data_dir, capsys):
+    assert "Exchange" not in plan(jobs.ridership_forecast(spark, data_dir), capsys)
