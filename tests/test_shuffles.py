@@ -5,7 +5,7 @@ from conftest import SHEET_ROW_SCHEMA, sheet
 
 from tidemark import presets
 from tidemark.operators import checks
-from tidemark.plans import jobs
+from tidemark.plans import jobs, repair
 
 SERVICE = ["7", None, "A", "Active", "Full Reporter", "1", "Town", "MB", "Bus", "DO", "5"]
 
@@ -71,3 +71,9 @@ def test_the_star_view_does_not_gather_rows_by_file(spark, data_dir, capsys):
 
 def test_forecasts_read_the_stored_series_only(spark, data_dir, capsys):
     assert "Exchange" not in plan(jobs.ridership_forecast(spark, data_dir), capsys)
+
+
+def test_repaired_months_are_added_up_where_their_services_are(spark, data_dir, capsys):
+    rows = jobs.sheet_rows(spark, data_dir)
+    above = above_months(plan(repair.repaired_measures(rows, repair.service_labels(rows)), capsys))
+    assert not any("Join" in line or "Exchange" in line for line in above)
