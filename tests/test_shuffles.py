@@ -77,3 +77,7 @@ def test_repaired_months_are_added_up_where_their_services_are(spark, data_dir,
     rows = jobs.sheet_rows(spark, data_dir)
     above = above_months(plan(repair.repaired_measures(rows, repair.service_labels(rows)), capsys))
     assert not any("Join" in line or "Exchange" in line for line in above)
+
+
+def test_estimates_do_not_gather_services_again(spark, data_dir, capsys):
+    assert "hashpartitioning(ntd_id" not in plan(jobs.gap_fill_estimates(spark, data_dir), capsys)
