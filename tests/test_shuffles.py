@@ -81,3 +81,8 @@ def test_repaired_months_are_added_up_where_their_services_are(spark, data_dir,
 
 def test_estimates_do_not_gather_services_again(spark, data_dir, capsys):
     assert "hashpartitioning(ntd_id" not in plan(jobs.gap_fill_estimates(spark, data_dir), capsys)
+
+
+@pytest.mark.parametrize("job", ["transform_sheet", "invalid_measure_cells"])
+def test_staged_tables_do_not_gather_rows_by_file(spark, data_dir, capsys, job):
+    assert not sorted_joins(spark, data_dir, capsys, job)
