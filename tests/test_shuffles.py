@@ -86,3 +86,7 @@ def test_estimates_do_not_gather_services_again(spark, data_dir, capsys):
 @pytest.mark.parametrize("job", ["transform_sheet", "invalid_measure_cells"])
 def test_staged_tables_do_not_gather_rows_by_file(spark, data_dir, capsys, job):
     assert not sorted_joins(spark, data_dir, capsys, job)
+
+
+def test_merged_agencies_are_credited_without_moving_months(spark, data_dir, capsys):
+    assert not any("Join" in line or "Exchange" in line for line in above_months(plan(jobs.successor_rollup(spark, data_dir), capsys)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import ustrip
 from tidemark.operators.reporting import apply_adjustment_factors, month_index, recode
 from tidemark.operators.services import service_months
+from tidemark.operators.sheets import spread
 from tidemark.sources.tables import new_run_dir, pin
 
 DONE, OPEN, STUCK = "done", "open", "stuck"
@@ -74,36 +75,36 @@ def final_successor(successors: DataFrame, work_dir: str | None = None) -> DataF
     )
 
 
+def agency_moves(successors: DataFrame, finals: DataFrame) -> DataFrame:
+    """``merged``, ``final_ntd_id`` and ``from_month``: the agencies that merged, into which one, and since when."""
+    first = successors.groupBy(F.col("predecessor_ntd_id").cast("long").alias("merged")).agg(
+        F.min(month_index("first_year", "first_month")).alias("from_month")
+    )
+    return finals.where(F.col("final_ntd_id").isNotNull()).join(first, F.col("ntd_id") == F.col("merged")).select("merged", "final_ntd_id", "from_month")
+
+
+def gather_families(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Rows of services or months, dealt out by ``family``: the agency into which theirs has merged or will merge, or else their own.
+
+    All rows that one agency is ever credited with are of the same family, so summing them moves no row again.
+    """
+    rows = rows.withColumn("ntd_id", F.col("ntd_id").cast("long")).join(moves, F.col("ntd_id") == F.col("merged"), "left")
+    known = rows.withColumn("family", F.coalesce("final_ntd_id", "ntd_id")).drop("merged", "legacy_ntd_id", "agency", "status", "reporter_type", "uace_cd", "uza_name", "3_mode")
+    return spread(known, ["family", "mode", "tos"])
+
+
+def credited_trips(months: DataFrame) -> DataFrame:
+    """Monthly trips per credited agency, of months that :func:`gather_families` has dealt out."""
+    numbers = months.withColumns({"year": F.col("year").cast("int"), "month": F.col("month").cast("int")})
+    moved = F.col("final_ntd_id").isNotNull() & (month_index("year", "month") >= F.col("from_month"))
+    credited = numbers.withColumn("ntd_id", F.when(moved, F.col("final_ntd_id")).otherwise(F.col("ntd_id")))
+    return credited.groupBy("family", "ntd_id", "mode", "tos", "year", "month").agg(F.sum("UPT").alias("upt")).drop("family")
+
+
 def successor_rollup(merged: DataFrame, successors: DataFrame, finals: DataFrame) -> DataFrame:
     """Monthly trips per credited agency: a merged agency's rows go to its final successor from
     its own earliest merger month on, and stay with it before."""
-    first = successors.groupBy(F.col("predecessor_ntd_id").cast("long").alias("pred")).agg(
-        F.min(month_index("first_year", "first_month")).alias("from_month")
-    )
-    moves = finals.where(F.col("final_ntd_id").isNotNull()).join(first, F.col("ntd_id") == F.col("pred"))
-    moves = moves.select(F.col("ntd_id").alias("__a"), "final_ntd_id", "from_month")
-    rows = merged.select(
-        F.col("ntd_id").cast("long").alias("ntd_id"),
-        "mode",
-        "tos",
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        "UPT",
-    )
-    credited = rows.join(moves, F.col("ntd_id") == F.col("__a"), "left").select(
-        F.when(
-            F.col("final_ntd_id").isNotNull() & (month_index("year", "month") >= F.col("from_month")),
-            F.col("final_ntd_id"),
-        )
-        .otherwise(F.col("ntd_id"))
-        .alias("ntd_id"),
-        "mode",
-        "tos",
-        "year",
-        "month",
-        "UPT",
-    )
-    return credited.groupBy("ntd_id", "mode", "tos", "year", "month").agg(F.sum("UPT").alias("upt"))
+    return credited_trips(gather_families(merged, agency_moves(successors, finals)))
 
 
 def comparable_history(sheet_rows: DataFrame, factors: DataFrame, finals: DataFrame) -> DataFrame:
