@@ -90,3 +90,7 @@ def test_staged_tables_do_not_gather_rows_by_file(spark, data_dir, capsys, job):
 
 def test_merged_agencies_are_credited_without_moving_months(spark, data_dir, capsys):
     assert not any("Join" in line or "Exchange" in line for line in above_months(plan(jobs.successor_rollup(spark, data_dir), capsys)))
+
+
+def test_merged_rows_of_the_star_are_not_gathered_by_file(spark, data_dir, capsys):
+    assert not any("file_path" in line for line in sorted_joins(spark, data_dir, capsys, "merge_measures"))
