@@ -69,6 +69,13 @@ def test_the_star_view_does_not_gather_rows_by_file(spark, data_dir, capsys):
     assert not any("file_path" in line for line in sorted_joins(spark, data_dir, capsys, "star_view"))
 
 
+def test_the_star_view_shuffles_numbers_instead_of_their_texts(spark, data_dir, capsys):
+    lines = plan(jobs.star_view(spark, data_dir), capsys).splitlines()
+    shuffled = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(service" in line)
+    assert not any("RLIKE" in line for line in lines[:shuffled])
+    assert any("Project" in line and "RLIKE" in line and "AS UPT" in line for line in lines[shuffled:])
+
+
 def test_forecasts_read_the_stored_series_only(spark, data_dir, capsys):
     assert "Exchange" not in plan(jobs.ridership_forecast(spark, data_dir), capsys)
 

@@ -2,7 +2,7 @@
 
 :func:`merge_measures` joins long tables of any origin.  :func:`merge_sheets` gives the same rows for the
 month sheets of releases, but joins services instead of service-months: a row with twenty years of months is
-shuffled once, with its cells as they are; values are read and months expanded after the last join.
+shuffled once, with its values as numbers; months are expanded after the last join.
 """
 
 from __future__ import annotations
@@ -79,15 +79,15 @@ def merge_sheets(
         # headers are few beside the rows, which would all be shuffled by file otherwise, a large file into one task
         rows = sh.kept_rows(sheet_rows, [sheet], dealt=False).join(F.broadcast(files), ["file_path", "sheet"])
         rows = rows.join(F.broadcast(lists), "month_list").select("*", F.inline("blocks"))
-        texts = F.transform("columns", lambda c: F.get(F.col("cells"), c["pos"] + sh.ID_CELL_COUNT)).alias(sheet)
+        # numbers take half the room of their texts in a shuffle
+        values = F.transform("columns", lambda c: to_measure(F.get(F.col("cells"), c["pos"] + sh.ID_CELL_COUNT))).alias(sheet)
         # nulls are left out of the JSON text, so a null is equal to a null
         service = F.sha2(F.to_json(F.struct(*ids, "block")), 256).alias("service")
         first = ["block", *keep, *ids] if merged is None else []
-        rows = sh.spread(rows.select(service, *first, texts), ["service"])
+        rows = sh.spread(rows.select(service, *first, values), ["service"])
         merged = rows if merged is None else merged.join(rows, "service", "left")
     none = F.array().cast("array<double>")
-    values = [F.coalesce(F.transform(s, to_measure), none).alias(s) for s in sheets]
-    services = before_months(merged.select("block", *keep, *ids, *values))
+    services = before_months(merged.select("block", *keep, *ids, *[F.coalesce(s, none).alias(s) for s in sheets]))
     others = [f"`{c}`" for c in services.columns if c not in ("block", *sheets)]
     months = services.join(F.broadcast(periods), "block").select(*others, F.inline(F.arrays_zip("period", *sheets)))
     return months.select(*others, "period.month", "period.year", *sheets)
